@@ -75,8 +75,9 @@ def team_won(team_id="team_id", team_100_win="team_100_win") -> Column:
 
 
 def kda(kills="kills", deaths="deaths", assists="assists") -> Column:
+    """(kills + assists) / max(deaths, 1); null when any input is null."""
     k, d, a = _col(kills), _col(deaths), _col(assists)
-    return (k + a).cast("double") / F.greatest(d, F.lit(1)).cast("double")
+    return F.when(d.isNotNull(), (k + a).cast("double") / F.greatest(d, F.lit(1)).cast("double"))
 
 
 def per_minute(value, duration="game_duration") -> Column:
