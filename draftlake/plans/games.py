@@ -27,11 +27,14 @@ PARTICIPANT_KEY = ("match_id", "team_id", "role")
 def games(matches: DataFrame) -> DataFrame:
     """One row per match_id (lowest row_seq) with the derived patch, tier and label flag."""
     g = first_per_key(matches, GAME_KEY, ["row_seq"])
-    return g.withColumns({
-        "patch": patch_of("game_version"),
-        "tier": tier_of("source_elo"),
-        "labelled": F.coalesce(F.col("team_100_win").isin(0, 1), F.lit(False)),
-    })
+    derived = {
+        "patch": ("game_version", lambda: patch_of("game_version")),
+        "tier": ("source_elo", lambda: tier_of("source_elo")),
+        "labelled": ("team_100_win",
+                     lambda: F.coalesce(F.col("team_100_win").isin(0, 1), F.lit(False))),
+    }
+    return g.withColumns({name: make() for name, (source, make) in derived.items()
+                          if source in g.columns})
 
 
 def labelled_games(matches: DataFrame, with_patch: bool = False) -> DataFrame:
