@@ -26,9 +26,11 @@ from pyspark.sql import types as T
 from draftlake.operators.ids import assign_dense_ids
 from draftlake.operators.keyed import split_first_per_key
 from draftlake.operators.validate import REASONS, null_rules, with_parent_flag, with_reasons
+from draftlake.plans.champions import CHAMPION_PATCH_STATS_SQL, champion_patch_stats
 from draftlake.schema import LOAD_ORDER, NOW, SPECS, TableSpec
 from draftlake.session import work_path
 from draftlake.sources.raw import read_raw
+from draftlake.sources.snapshot import export_snapshot
 from draftlake.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -48,6 +50,7 @@ class LoadResult:
     rejected: int | None = None
     status: str = "loaded"        # loaded, skipped or failed
     error: str | None = None
+    rows: DataFrame | None = None   # the inserted rows, as stored
 
     def row(self):
         return (self.table_name, self.read, self.inserted, self.duplicate, self.rejected)
@@ -141,13 +144,14 @@ def load_table(source: DataFrame | None, spec: TableSpec, store: Store,
     if spec.new_ids:
         start = store.read(spec.name).agg(F.max("id")).first()[0] or 0
         inserted = assign_dense_ids(inserted.drop("id"), ORDER, start)
-    store.append(spec.name, inserted.select(*spec.column_names))
+    inserted = inserted.select(*spec.column_names)
+    store.append(spec.name, inserted)
     rejected = classified.where(F.col(STATUS) == "rejected")
     if counts.get("rejected"):
         store.append(f"_rejected/{spec.name}",
                      rejected.select(F.col(ORDER).alias("source_order"), *spec.column_names, REASONS))
     return LoadResult(spec.name, sum(counts.values()), counts.get("inserted", 0),
-                      counts.get("duplicate", 0), counts.get("rejected", 0))
+                      counts.get("duplicate", 0), counts.get("rejected", 0), rows=inserted)
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
@@ -270,6 +274,32 @@ def reconcile_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile_counts(spark, source_dir, store)
 
 
+def export_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Back up the given tables, treated as stored tables, and return the manifest."""
+    tables = {spec.name: read_raw(spark, source_dir, spec.name) for spec in LOAD_ORDER}
+    return export_snapshot(tables, work_path(spark, "snapshot"))
+
+
+def refresh_champion_patch_stats(store: Store, matches: DataFrame, player_stats: DataFrame,
+                                 team_stats: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Rebuild the stored champion_patch_stats table (replaced, never appended)."""
+    now = now or dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    spec = SPECS["champion_patch_stats"]
+    stats = champion_patch_stats(matches, player_stats, team_stats).withColumn(
+        "updated_at", F.lit(now).cast("timestamp_ntz"))
+    types = dict(part.strip().split(" ", 1) for part in spec.columns.split(","))
+    store.replace(spec.name, stats.select(*[(F.col(c) if c in stats.columns else F.lit(None)).cast(types[c]).alias(c)
+                                            for c in spec.column_names]))
+    return store.read(spec.name)
+
+
+def refresh_champion_patch_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = {n: read_raw(spark, source_dir, n) for n in ("matches", "player_stats", "team_stats")}
+    stored = refresh_champion_patch_stats(new_store(spark), t["matches"], t["player_stats"], t["team_stats"])
+    return stored.drop("updated_at", "opgg_winrate", "opgg_pickrate", "opgg_banrate", "opgg_tier",
+                       "opgg_updated_at")
+
+
 def count_stored_matches_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load matches, register every stored table for SQL and count the stored matches."""
     store = new_store(spark)
@@ -340,4 +370,11 @@ RECONCILE_COUNTS_SQL = "\nUNION ALL\n".join(
     f"WHEN (SELECT count(*) FROM {s.name}) = (SELECT count(*) FROM ({_stored_rows_sql(s)})) THEN 'match' "
     f"ELSE 'mismatch' END AS status" for s in LOAD_ORDER)
 
+REFRESH_CHAMPION_PATCH_STATS_SQL = CHAMPION_PATCH_STATS_SQL
+
+EXPORT_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{s.name}' AS table_name, count(*) AS row_count, "
+    f"(SELECT CAST(count(*) AS INTEGER) FROM (DESCRIBE {s.name})) AS column_count FROM {s.name}"
+    for s in LOAD_ORDER)
+
 COUNT_STORED_MATCHES_SQL = "SELECT count(DISTINCT match_id) AS matches FROM matches"
