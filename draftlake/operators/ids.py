@@ -1,9 +1,11 @@
 """Dense ids in a global order without a single-partition window.
 
-Rows are range-partitioned and sorted on the order column, then checkpointed so
-the assignment of rows to partitions is fixed. Each partition's row count gives
-its offset (one small number per partition), and a row's id is its partition's
-offset plus its position inside the partition.
+Rows are range-partitioned and sorted on the order column; in the same job each
+row records its partition index and its position inside the partition, and the
+result is written to the shared checkpoint folder. The partition sizes, counted
+from the written table, give each partition's offset (one small number per
+partition), and a row's id is its partition's offset plus its position. Because
+positions are stored, any later read of the table numbers rows the same way.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draftlake.session import work_path
+
 _POSITION_MASK = (1 << 33) - 1
 
 
@@ -19,17 +23,20 @@ def assign_dense_ids(df: DataFrame, order_col: str, start: int = 0, id_col: str
     """Give rows the ids start + 1, start + 2, ... in ascending ``order_col`` (ties in any order)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(order_col)).sortWithinPartitions(order_col).checkpoint()
+    path = work_path(spark, "ids")
     # monotonically_increasing_id keeps the row's position inside its partition in the low 33 bits.
-    placed = (ranged.withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK))))
-    sizes = {r["_pid"]: r["count"] for r in placed.groupBy("_pid").count().collect()}
+    (df.repartitionByRange(n, F.col(order_col)).sortWithinPartitions(order_col)
+     .withColumn("_pid", F.spark_partition_id())
+     .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)))
+     .write.parquet(path))
+    staged = spark.read.parquet(path)
+    sizes = {r["_pid"]: r["count"] for r in staged.groupBy("_pid").count().collect()}
     offsets, running = [], 0
     for pid in range(max(sizes, default=-1) + 1):
         offsets.append(running)
         running += sizes.get(pid, 0)
     if not offsets:
-        return placed.drop("_pid", "_pos").withColumn(id_col, F.lit(None).cast("bigint"))
+        return staged.drop("_pid", "_pos").withColumn(id_col, F.lit(None).cast("bigint"))
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_pid") + 1)
-    return (placed.withColumn(id_col, F.lit(start).cast("bigint") + offset + F.col("_pos") + 1)
+    return (staged.withColumn(id_col, F.lit(start).cast("bigint") + offset + F.col("_pos") + 1)
             .drop("_pid", "_pos"))

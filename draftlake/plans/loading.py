@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -23,8 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from draftlake.operators.checkpoints import materialize
 from draftlake.operators.ids import assign_dense_ids
-from draftlake.operators.keyed import split_first_per_key
 from draftlake.operators.validate import REASONS, null_rules, with_parent_flag, with_reasons
 from draftlake.plans.champions import CHAMPION_PATCH_STATS_SQL, champion_patch_stats
 from draftlake.schema import LOAD_ORDER, NOW, SPECS, TableSpec
@@ -36,7 +37,6 @@ from draftlake.sources.store import Store
 log = logging.getLogger(__name__)
 
 ORDER = "_order"
-STATUS = "_status"
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 REPORT_SCHEMA = "table_name string, read bigint, inserted bigint, duplicate bigint, rejected bigint"
 
@@ -108,50 +108,66 @@ def conform(source: DataFrame, spec: TableSpec, now: dt.datetime) -> tuple[DataF
     return frame, rules
 
 
-def classify(batch: DataFrame, spec: TableSpec, type_rules: list, store: Store) -> DataFrame:
-    """Add a status per row: inserted, duplicate or rejected (with ``reasons``)."""
+def check_rows(batch: DataFrame, spec: TableSpec, type_rules: list, store: Store) -> DataFrame:
+    """Add ``reasons``: the rules each row fails (required columns, types, parent)."""
     rules = null_rules(spec.required_columns) + type_rules
     if spec.parent is not None:
         column, parent_table, parent_column = spec.parent
-        parent = store.read(parent_table)
-        batch = with_parent_flag(batch, column, parent, parent_column)
+        batch = with_parent_flag(batch, column, store.read(parent_table), parent_column)
         rules.append((f"orphan_{parent_table}", ~F.col("_has_parent")))
-    checked = with_reasons(batch, rules)
-    valid = checked.where(F.size(REASONS) == 0)
-    rejected = checked.where(F.size(REASONS) > 0).withColumn(STATUS, F.lit("rejected"))
-    if spec.key:
-        key = list(spec.key)
-        flagged = split_first_per_key(valid, key, [ORDER], nulls_distinct=spec.nullable_key)
-        stored_keys = store.read(spec.name).select(*key).distinct().withColumn("_stored", F.lit(True))
-        flagged = flagged.join(stored_keys, key, "left")
-        status = F.when(F.col("_first") & F.col("_stored").isNull(), "inserted").otherwise("duplicate")
-        valid = flagged.withColumn(STATUS, status).drop("_first", "_stored")
-    else:
-        valid = valid.withColumn(STATUS, F.lit("inserted"))
-    return valid.unionByName(rejected, allowMissingColumns=True)
+    return with_reasons(batch, rules).drop("_has_parent")
+
+
+def new_rows(valid: DataFrame, spec: TableSpec, store: Store) -> DataFrame:
+    """The valid rows to insert: per key the first in source order, unless stored.
+
+    The winner of a key is found by a partially aggregated ``min`` of the source
+    order, so a key holding a large share of the rows is combined map-side; rows
+    equal in source order are copies of each other and collapse to one."""
+    if not spec.key:
+        return valid
+    key = list(spec.key)
+    any_null = F.lit(False)
+    for k in key:
+        any_null = any_null | F.col(k).isNull()
+    keyed, unkeyed = valid.where(~any_null), valid.where(any_null)
+    winners = keyed.groupBy(*key).agg(F.min(ORDER).alias(ORDER))
+    first = keyed.join(winners, [*key, ORDER], "left_semi").dropDuplicates(key)
+    if store.exists(spec.name):
+        first = first.join(store.read(spec.name).select(*key), key, "left_anti")
+    if spec.nullable_key:
+        return first.unionByName(unkeyed)
+    return first
 
 
 def load_table(source: DataFrame | None, spec: TableSpec, store: Store,
                now: dt.datetime | None = None) -> LoadResult:
     """Load one raw batch into its stored table; see the module docstring."""
     now = now or dt.datetime.now(dt.UTC).replace(tzinfo=None)
-    if source is None or source.isEmpty():
+    if source is None:
         return LoadResult(spec.name, 0, 0, 0, 0, status="skipped")
     batch, type_rules = conform(source, spec, now)
-    classified = classify(batch, spec, type_rules, store).checkpoint()
-    counts = {r[STATUS]: r["count"] for r in classified.groupBy(STATUS).count().collect()}
-    inserted = classified.where(F.col(STATUS) == "inserted")
+    # Checked once and materialised: what is written, quarantined and counted are the
+    # same rows even though the target changes during the load.
+    checked = materialize(check_rows(batch, spec, type_rules, store))
+    ok = F.size(REASONS) == 0
+    tally = checked.agg(F.count("*").alias("read"), F.count_if(~ok).alias("rejected")).first()
+    if not tally["read"]:
+        return LoadResult(spec.name, 0, 0, 0, 0, status="skipped")
+    inserted = new_rows(checked.where(ok).drop(REASONS), spec, store)
     if spec.new_ids:
         start = store.read(spec.name).agg(F.max("id")).first()[0] or 0
         inserted = assign_dense_ids(inserted.drop("id"), ORDER, start)
+    else:
+        inserted = materialize(inserted)
     inserted = inserted.select(*spec.column_names)
+    n_inserted = inserted.count()
     store.append(spec.name, inserted)
-    rejected = classified.where(F.col(STATUS) == "rejected")
-    if counts.get("rejected"):
+    if tally["rejected"]:
         store.append(f"_rejected/{spec.name}",
-                     rejected.select(F.col(ORDER).alias("source_order"), *spec.column_names, REASONS))
-    return LoadResult(spec.name, sum(counts.values()), counts.get("inserted", 0),
-                      counts.get("duplicate", 0), counts.get("rejected", 0), rows=inserted)
+                     checked.where(~ok).select(F.col(ORDER).alias("source_order"), *spec.column_names, REASONS))
+    duplicate = tally["read"] - tally["rejected"] - n_inserted
+    return LoadResult(spec.name, tally["read"], n_inserted, duplicate, tally["rejected"], rows=inserted)
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
@@ -163,18 +179,29 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame |
 
 def load_dataset(spark: SparkSession, source_dir: str, store: Store, tables=None,
                  now: dt.datetime | None = None) -> list[LoadResult]:
-    """Load raw tables parents first; a table that fails is reported and the rest go on."""
+    """Load raw tables, parents before their children; a table that fails is reported
+    and the rest go on. Tables of one wave have no parent in that wave, so their Spark
+    jobs are submitted side by side."""
     wanted = set(tables) if tables else None
-    results = []
-    for spec in LOAD_ORDER:
-        if wanted is not None and spec.name not in wanted:
-            continue
+    specs = [s for s in LOAD_ORDER if wanted is None or s.name in wanted]
+    done: dict[str, LoadResult] = {}
+
+    def run(spec: TableSpec) -> LoadResult:
         try:
-            results.append(load_table(read_source(spark, source_dir, spec.name), spec, store, now))
+            return load_table(read_source(spark, source_dir, spec.name), spec, store, now)
         except Exception as err:  # one failed table must not stop the others
             log.error("loading %s failed: %s", spec.name, err)
-            results.append(LoadResult(spec.name, status="failed", error=str(err)))
-    return results
+            return LoadResult(spec.name, status="failed", error=str(err))
+
+    pending = list(specs)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        while pending:
+            ready = [s for s in pending if s.parent is None or s.parent[1] in done
+                     or all(p.name != s.parent[1] for p in pending)]
+            for spec, result in zip(ready, pool.map(run, ready)):
+                done[spec.name] = result
+            pending = [s for s in pending if s.name not in done]
+    return [done[s.name] for s in specs]
 
 
 def report_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:

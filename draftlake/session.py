@@ -22,6 +22,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # MIN/MAX/COUNT without grouping are answered from Parquet footers.
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 

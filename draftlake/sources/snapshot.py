@@ -52,7 +52,7 @@ def restore_snapshot(spark: SparkSession, path: str, store: Store,
         schema = StructType.fromJson(json.loads(entry["schema_ddl"]))
         try:
             table = spark.read.schema(schema).parquet(f"{path}/{entry['table_name']}")
-            store.replace(entry["table_name"], table)
+            store.overwrite(entry["table_name"], table)
         except Exception as err:
             raise RuntimeError(f"restore of {entry['table_name']} failed: {err}") from err
         restored = store.read(entry["table_name"]).count()
