@@ -66,10 +66,9 @@ _ENTRY_FIELDS = ("participant_id", "team_id", "champion_id", "kills", "deaths",
 
 NORMALIZE_MATCHES_SQL = "WITH " + PARSED_PAYLOADS_SQL.strip() + """,
 entries AS (SELECT match_id, unnest(json_extract(body, '$.participants[*]')) AS p FROM firsts)
-SELECT match_id, """ + ", ".join(
-    f"{_int_sql('p', f)} AS {f}" if f not in ("position", "puuid") else f for f in _ENTRY_FIELDS[:3]) + """,
+SELECT match_id, """ + f"{_int_sql('p', 'participant_id')} AS participant_id, {_int_sql('p', 'team_id')} AS team_id," + """
   json_extract_string(p, '$.position') AS position, json_extract_string(p, '$.puuid') AS puuid,
-  """ + ", ".join(f"{_int_sql('p', f)} AS {f}" for f in _ENTRY_FIELDS[3:]) + """
+  """ + ", ".join(f"{_int_sql('p', f)} AS {f}" for f in _ENTRY_FIELDS[2:]) + """
 FROM entries WHERE """ + " AND ".join(_int_valid_sql("p", f) for f in _ENTRY_FIELDS)
 
 QUARANTINE_PAYLOADS_SQL = "WITH " + PARSED_PAYLOADS_SQL.strip() + """
