@@ -10,6 +10,7 @@ positions are stored, any later read of the table numbers rows the same way.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +22,26 @@ _POSITION_MASK = (1 << 33) - 1
 def assign_dense_ids(df: DataFrame, order_col: str, start: int = 0, id_col: str = "id",
                      partitions: int | None = None) -> DataFrame:
     """Give rows the ids start + 1, start + 2, ... in ascending ``order_col`` (ties in any order)."""
+    return assign_dense_ids_counted(df, order_col, start, id_col, partitions)[0]
+
+
+def assign_dense_ids_counted(df: DataFrame, order_col: str, start: int = 0, id_col: str = "id",
+                             partitions: int | None = None) -> tuple[DataFrame, int]:
+    """As ``assign_dense_ids``, also returning the number of rows numbered."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = work_path(spark, "ids")
-    # monotonically_increasing_id keeps the row's position inside its partition in the low 33 bits.
-    (df.repartitionByRange(n, F.col(order_col)).sortWithinPartitions(order_col)
-     .withColumn("_pid", F.spark_partition_id())
-     .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)))
-     .write.parquet(path))
+    # Range bounds are sampled from the input before it is shuffled; caching it for the
+    # duration of this write keeps its plan from running twice.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # monotonically_increasing_id keeps the row's position inside its partition in the low 33 bits.
+        (source.repartitionByRange(n, F.col(order_col)).sortWithinPartitions(order_col)
+         .withColumn("_pid", F.spark_partition_id())
+         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)))
+         .write.parquet(path))
+    finally:
+        source.unpersist()
     staged = spark.read.parquet(path)
     sizes = {r["_pid"]: r["count"] for r in staged.groupBy("_pid").count().collect()}
     offsets, running = [], 0
@@ -36,7 +49,7 @@ def assign_dense_ids(df: DataFrame, order_col: str, start: int = 0, id_col: str
         offsets.append(running)
         running += sizes.get(pid, 0)
     if not offsets:
-        return staged.drop("_pid", "_pos").withColumn(id_col, F.lit(None).cast("bigint"))
+        return staged.drop("_pid", "_pos").withColumn(id_col, F.lit(None).cast("bigint")), 0
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_pid") + 1)
     return (staged.withColumn(id_col, F.lit(start).cast("bigint") + offset + F.col("_pos") + 1)
-            .drop("_pid", "_pos"))
+            .drop("_pid", "_pos")), running

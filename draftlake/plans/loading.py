@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from draftlake.operators.checkpoints import materialize
-from draftlake.operators.ids import assign_dense_ids
+from draftlake.operators.ids import assign_dense_ids_counted
+from draftlake.operators.keyed import first_per_key, first_per_key_nulls_distinct
 from draftlake.operators.validate import REASONS, null_rules, with_parent_flag, with_reasons
 from draftlake.plans.champions import CHAMPION_PATCH_STATS_SQL, champion_patch_stats
 from draftlake.schema import LOAD_ORDER, NOW, SPECS, TableSpec
@@ -37,6 +39,9 @@ from draftlake.sources.store import Store
 log = logging.getLogger(__name__)
 
 ORDER = "_order"
+# Range partitions used to number new rows: about this many rows each.
+ROWS_PER_ID_PARTITION = 2_000_000
+MAX_ID_PARTITIONS = 100_000
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 REPORT_SCHEMA = "table_name string, read bigint, inserted bigint, duplicate bigint, rejected bigint"
 
@@ -121,22 +126,19 @@ def check_rows(batch: DataFrame, spec: TableSpec, type_rules: list, store: Store
 def new_rows(valid: DataFrame, spec: TableSpec, store: Store) -> DataFrame:
     """The valid rows to insert: per key the first in source order, unless stored.
 
-    The winner of a key is found by a partially aggregated ``min`` of the source
-    order, so a key holding a large share of the rows is combined map-side; rows
-    equal in source order are copies of each other and collapse to one."""
+    ``row_number() = 1`` per key is planned with a partial per-key limit before the
+    shuffle, so a key holding a large share of the rows is cut down map-side; rows
+    equal in source order are copies of each other, so any one of them may win.
+    Rows with a null key never conflict when the key is nullable."""
     if not spec.key:
         return valid
     key = list(spec.key)
-    any_null = F.lit(False)
-    for k in key:
-        any_null = any_null | F.col(k).isNull()
-    keyed, unkeyed = valid.where(~any_null), valid.where(any_null)
-    winners = keyed.groupBy(*key).agg(F.min(ORDER).alias(ORDER))
-    first = keyed.join(winners, [*key, ORDER], "left_semi").dropDuplicates(key)
+    if spec.nullable_key:
+        first = first_per_key_nulls_distinct(valid, key, [ORDER])
+    else:
+        first = first_per_key(valid, key, [ORDER])
     if store.exists(spec.name):
         first = first.join(store.read(spec.name).select(*key), key, "left_anti")
-    if spec.nullable_key:
-        return first.unionByName(unkeyed)
     return first
 
 
@@ -157,11 +159,13 @@ def load_table(source: DataFrame | None, spec: TableSpec, store: Store,
     inserted = new_rows(checked.where(ok).drop(REASONS), spec, store)
     if spec.new_ids:
         start = store.read(spec.name).agg(F.max("id")).first()[0] or 0
-        inserted = assign_dense_ids(inserted.drop("id"), ORDER, start)
+        valid_rows = tally["read"] - tally["rejected"]
+        parts = max(1, min(MAX_ID_PARTITIONS, math.ceil(valid_rows / ROWS_PER_ID_PARTITION)))
+        inserted, n_inserted = assign_dense_ids_counted(inserted.drop("id"), ORDER, start, partitions=parts)
     else:
         inserted = materialize(inserted)
+        n_inserted = inserted.count()
     inserted = inserted.select(*spec.column_names)
-    n_inserted = inserted.count()
     store.append(spec.name, inserted)
     if tally["rejected"]:
         store.append(f"_rejected/{spec.name}",
@@ -194,7 +198,7 @@ def load_dataset(spark: SparkSession, source_dir: str, store: Store, tables=None
             return LoadResult(spec.name, status="failed", error=str(err))
 
     pending = list(specs)
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=8) as pool:
         while pending:
             ready = [s for s in pending if s.parent is None or s.parent[1] in done
                      or all(p.name != s.parent[1] for p in pending)]
