@@ -89,8 +89,9 @@ def train_win_model(matches: DataFrame, player_stats: DataFrame, model_dir: str,
     beside a constant predictor (the train share of team 100 wins)."""
     spark = matches.sparkSession
     vectors, _ = draft_vectors(matches, player_stats)
+    # L-BFGS makes one pass per iteration: keep the encoded games in memory meanwhile.
+    vectors = vectors.cache()
     train, test = time_split(vectors, cutoff_ms)
-    train = train.cache()
     share = train.agg(F.avg("label_d")).first()[0]
     model = draft_logistic_regression().fit(train)
     model.write().overwrite().save(f"{model_dir}/draft_lr")
@@ -98,7 +99,7 @@ def train_win_model(matches: DataFrame, player_stats: DataFrame, model_dir: str,
     baseline = test.withColumn("p", F.lit(share)).agg(F.avg(log_loss_col("p"))).first()[0]
     train_rows = train.count()
     _record_run(spark, f"{model_dir}/runs", "draft_lr", train_rows, m["rows"], m, None, f"{model_dir}/draft_lr")
-    train.unpersist()
+    vectors.unpersist()
     return spark.createDataFrame(
         [(train_rows, m["rows"], baseline, m["log_loss"], m["accuracy"], m["auc"])],
         "train_rows bigint, test_rows bigint, baseline_log_loss double, test_log_loss double, "
@@ -109,7 +110,9 @@ def score_drafts(matches: DataFrame, player_stats: DataFrame, cutoff_ms: int = H
     """Team 100 win probability of each held-out draft from the model fitted before the cutoff."""
     vectors, _ = draft_vectors(matches, player_stats)
     train, test = time_split(vectors, cutoff_ms)
-    model = draft_logistic_regression().fit(train)
+    fitting = train.select("vector", "label_d").cache()
+    model = draft_logistic_regression().fit(fitting)
+    fitting.unpersist()
     return probability_of_win(model, test).select("match_id", F.col("p").alias("probability"), "label")
 
 
@@ -160,8 +163,8 @@ def compare_models(matches: DataFrame, player_stats: DataFrame, model_dir: str,
     """Fit several classifier kinds on the same pick vectors; rank by holdout log loss."""
     spark = matches.sparkSession
     vectors, _ = draft_vectors(matches, player_stats)
+    vectors = vectors.cache()
     train, test = time_split(vectors, cutoff_ms)
-    train, test = train.cache(), test.cache()
     kinds = {
         "logistic_regression": draft_logistic_regression(),
         "random_forest": RandomForestClassifier(featuresCol="vector", labelCol="label_d", numTrees=50,
@@ -177,8 +180,7 @@ def compare_models(matches: DataFrame, player_stats: DataFrame, model_dir: str,
         m = binary_metrics(probability_of_win(model, test))
         _record_run(spark, f"{model_dir}/runs", name, train_rows, m["rows"], m, None, f"{model_dir}/{name}")
         rows.append((name, train_rows, m["rows"], m["log_loss"], m["accuracy"], m["auc"]))
-    train.unpersist()
-    test.unpersist()
+    vectors.unpersist()
     rows.sort(key=lambda r: (math.inf if r[3] is None else r[3]))
     ranked = [(*r, i + 1) for i, r in enumerate(rows)]
     return spark.createDataFrame(ranked, "model string, train_rows bigint, test_rows bigint, log_loss double, "
@@ -193,11 +195,13 @@ def champion_strength_ratings(matches: DataFrame, player_stats: DataFrame) -> Da
     p = participants(player_stats, g)
     vocab = champion_vocabulary(p)
     vectors, size = draft_vectors(matches, player_stats)
+    vectors = vectors.select("vector", "label_d").cache()
     n = vectors.count()
     # Summed loss + 0.5 |r|^2 equals n * (mean loss + (1 / n) / 2 * |r|^2).
     lr = LogisticRegression(featuresCol="vector", labelCol="label_d", regParam=1.0 / n, elasticNetParam=0.0,
                             standardization=False, fitIntercept=False, maxIter=2000, tol=1e-12)
     model = lr.fit(vectors)
+    vectors.unpersist()
     weights = spark.createDataFrame([(i, float(w)) for i, w in enumerate(model.coefficients.toArray())],
                                     "idx int, rating double")
     games_per = p.groupBy("champion_id").agg(F.count("*").alias("games"))
