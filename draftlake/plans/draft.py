@@ -11,7 +11,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftlake.functions import patch_sort_key
-from draftlake.plans.games import BAN_COLUMNS, games, participants, team_rows
+from draftlake.plans.champions import PATCH_ORDER_SQL
+from draftlake.plans.games import (
+    BAN_COLUMNS,
+    GAMES_SQL,
+    PARTICIPANTS_SQL,
+    TEAM_ROWS_SQL,
+    games,
+    participants,
+    team_rows,
+    with_sql,
+)
 from draftlake.schema import ROLES, TEAMS
 from draftlake.session import work_path
 from draftlake.sources.raw import RawTables
@@ -157,8 +167,6 @@ def encode_drafts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB) ---------------------------------------------------------------
 
-from draftlake.plans.champions import _PATCH_ORDER_SQL  # noqa: E402
-from draftlake.plans.games import GAMES_SQL, PARTICIPANTS_SQL, TEAM_ROWS_SQL, with_sql  # noqa: E402
 
 _SLOTS_SQL = with_sql(GAMES_SQL, PARTICIPANTS_SQL, TEAM_ROWS_SQL) + """,
 picks AS (SELECT match_id, """ + ", ".join(
@@ -188,7 +196,7 @@ records AS (SELECT champion_id, patch, count(*) AS games, count(*) FILTER (WHERE
             FROM participants WHERE labelled AND patch IS NOT NULL GROUP BY 1, 2),
 rates AS (SELECT champion_id, patch,
             (coalesce(sum(wins) OVER w, 0) + 10) / (coalesce(sum(games) OVER w, 0) + 20) AS rate
-          FROM records WINDOW w AS (PARTITION BY champion_id ORDER BY """ + _PATCH_ORDER_SQL.format(p="patch") + """
+          FROM records WINDOW w AS (PARTITION BY champion_id ORDER BY """ + PATCH_ORDER_SQL.format(p="patch") + """
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 sides AS (SELECT match_id, avg(rate) FILTER (WHERE team_id = 100) AS s100,
                  avg(rate) FILTER (WHERE team_id = 200) AS s200

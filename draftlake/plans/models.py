@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlake.plans.draft import champion_vocabulary, draft_features, encode_drafts
+from draftlake.plans.draft import DRAFT_FEATURES_SQL, champion_vocabulary, draft_features, encode_drafts
 from draftlake.plans.games import games, participants
 from draftlake.plans.matches import HOLDOUT_CUTOFF_MS
 from draftlake.session import work_path
@@ -246,7 +246,6 @@ def champion_strength_ratings_job(spark: SparkSession, source_dir: str) -> DataF
 
 # ---- reference SQL (DuckDB) ---------------------------------------------------------------
 
-from draftlake.plans.draft import DRAFT_FEATURES_SQL  # noqa: E402
 
 _SCORED_SQL = ("WITH features AS (" + DRAFT_FEATURES_SQL.strip() + "),\n"
                "created AS (SELECT match_id, min(game_creation) FILTER (WHERE rn = 1) AS game_creation FROM "

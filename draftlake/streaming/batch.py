@@ -33,7 +33,7 @@ def quarantine_payloads_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB) ---------------------------------------------------------------
 
-def _int_sql(doc: str, field: str, target: str = "INTEGER", integral_only: bool = False) -> str:
+def json_int_sql(doc: str, field: str, target: str = "INTEGER", integral_only: bool = False) -> str:
     """DuckDB expression applying the payload integer rule to one JSON field."""
     path = f"'$.{field}'"
     text = f"json_extract_string({doc}, {path})"
@@ -46,9 +46,9 @@ def _int_sql(doc: str, field: str, target: str = "INTEGER", integral_only: bool
             f"THEN TRY_CAST({text} AS {target}) END END)")
 
 
-def _int_valid_sql(doc: str, field: str) -> str:
+def json_int_valid_sql(doc: str, field: str) -> str:
     return (f"(json_type({doc}, '$.{field}') IS NULL OR json_type({doc}, '$.{field}') = 'NULL' "
-            f"OR {_int_sql(doc, field)} IS NOT NULL)")
+            f"OR {json_int_sql(doc, field)} IS NOT NULL)")
 
 
 PARSED_PAYLOADS_SQL = r"""
@@ -66,10 +66,10 @@ _ENTRY_FIELDS = ("participant_id", "team_id", "champion_id", "kills", "deaths",
 
 NORMALIZE_MATCHES_SQL = "WITH " + PARSED_PAYLOADS_SQL.strip() + """,
 entries AS (SELECT match_id, unnest(json_extract(body, '$.participants[*]')) AS p FROM firsts)
-SELECT match_id, """ + f"{_int_sql('p', 'participant_id')} AS participant_id, {_int_sql('p', 'team_id')} AS team_id," + """
+SELECT match_id, """ + f"{json_int_sql('p', 'participant_id')} AS participant_id, {json_int_sql('p', 'team_id')} AS team_id," + """
   json_extract_string(p, '$.position') AS position, json_extract_string(p, '$.puuid') AS puuid,
-  """ + ", ".join(f"{_int_sql('p', f)} AS {f}" for f in _ENTRY_FIELDS[2:]) + """
-FROM entries WHERE """ + " AND ".join(_int_valid_sql("p", f) for f in _ENTRY_FIELDS)
+  """ + ", ".join(f"{json_int_sql('p', f)} AS {f}" for f in _ENTRY_FIELDS[2:]) + """
+FROM entries WHERE """ + " AND ".join(json_int_valid_sql("p", f) for f in _ENTRY_FIELDS)
 
 QUARANTINE_PAYLOADS_SQL = "WITH " + PARSED_PAYLOADS_SQL.strip() + """
 SELECT payload_id, file_name, reason FROM (

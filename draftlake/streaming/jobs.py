@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlake.plans.draft import champion_rates
+from draftlake.plans.games import GAMES_SQL, PARTICIPANTS_SQL
 from draftlake.session import work_path
 from draftlake.sources.raw import RawTables
+from draftlake.streaming.batch import PARSED_PAYLOADS_SQL, json_int_sql
 from draftlake.streaming.landing import (
     champion_pick_counts,
     hourly_arrivals,
@@ -51,8 +53,6 @@ def stream_score_drafts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB) ---------------------------------------------------------------
 
-from draftlake.plans.games import GAMES_SQL, PARTICIPANTS_SQL  # noqa: E402
-from draftlake.streaming.batch import PARSED_PAYLOADS_SQL, _int_sql  # noqa: E402
 
 _NEW_GAMES_SQL = "WITH " + PARSED_PAYLOADS_SQL.strip() + """,
 new_games AS (SELECT * FROM firsts WHERE match_id NOT IN (SELECT match_id FROM matches WHERE match_id IS NOT NULL)),
@@ -62,9 +62,9 @@ INGEST_MATCH_STREAM_SQL = _NEW_GAMES_SQL + """,
 teams AS (SELECT match_id, unnest(json_extract(body, '$.teams[*]')) AS t FROM new_games),
 win AS (SELECT match_id, any_value(CASE WHEN json_type(t, '$.win') = 'BOOLEAN'
           THEN CASE json_extract_string(t, '$.win') WHEN 'true' THEN 1 ELSE 0 END END) AS w
-        FROM teams WHERE """ + _int_sql("t", "team_id") + """ = 100 GROUP BY 1)
-SELECT n.match_id, """ + _int_sql("n.body", "game_creation", "BIGINT") + """ AS game_creation,
-  """ + _int_sql("n.body", "game_duration") + """ AS game_duration,
+        FROM teams WHERE """ + json_int_sql("t", "team_id") + """ = 100 GROUP BY 1)
+SELECT n.match_id, """ + json_int_sql("n.body", "game_creation", "BIGINT") + """ AS game_creation,
+  """ + json_int_sql("n.body", "game_duration") + """ AS game_duration,
   json_extract_string(n.body, '$.game_version') AS game_version,
   json_extract_string(n.body, '$.region') AS region, CAST(w.w AS SMALLINT) AS team_100_win
 FROM new_games n LEFT JOIN win w ON n.match_id = w.match_id
@@ -72,7 +72,7 @@ FROM new_games n LEFT JOIN win w ON n.match_id = w.match_id
 
 STREAM_CHAMPION_COUNTS_SQL = _NEW_GAMES_SQL + """
 SELECT champion_id, count(*) AS picks FROM (
-  SELECT """ + _int_sql("p", "champion_id", integral_only=True) + """ AS champion_id FROM entries)
+  SELECT """ + json_int_sql("p", "champion_id", integral_only=True) + """ AS champion_id FROM entries)
 WHERE champion_id IS NOT NULL GROUP BY 1
 """
 
@@ -86,8 +86,8 @@ STREAM_SCORE_DRAFTS_SQL = "WITH " + GAMES_SQL.strip() + ",\n" + PARTICIPANTS_SQL
 rates AS (SELECT champion_id, (count(*) FILTER (WHERE win) + 10) / (count(*) + 20) AS rate
           FROM participants WHERE labelled GROUP BY 1),
 """ + _NEW_GAMES_SQL[len("WITH "):].strip() + """,
-rated AS (SELECT e.match_id, """ + _int_sql("e.p", "team_id") + """ AS team_id, coalesce(r.rate, 0.5) AS rate
-          FROM entries e LEFT JOIN rates r ON r.champion_id = """ + _int_sql("e.p", "champion_id", integral_only=True) + """),
+rated AS (SELECT e.match_id, """ + json_int_sql("e.p", "team_id") + """ AS team_id, coalesce(r.rate, 0.5) AS rate
+          FROM entries e LEFT JOIN rates r ON r.champion_id = """ + json_int_sql("e.p", "champion_id", integral_only=True) + """),
 sides AS (SELECT match_id, avg(rate) FILTER (WHERE team_id = 100) AS a, avg(rate) FILTER (WHERE team_id = 200) AS b
           FROM rated GROUP BY 1)
 SELECT match_id, a / (a + b) AS probability FROM sides
