@@ -93,6 +93,8 @@ def train_win_model(matches: DataFrame, player_stats: DataFrame, model_dir: str,
     vectors = vectors.cache()
     train, test = time_split(vectors, cutoff_ms)
     share = train.agg(F.avg("label_d")).first()[0]
+    if share is None:
+        raise ValueError("no labelled games before the cutoff to train on")
     model = draft_logistic_regression().fit(train)
     model.write().overwrite().save(f"{model_dir}/draft_lr")
     m = binary_metrics(probability_of_win(model, test))
@@ -197,6 +199,9 @@ def champion_strength_ratings(matches: DataFrame, player_stats: DataFrame) -> Da
     vectors, size = draft_vectors(matches, player_stats)
     vectors = vectors.select("vector", "label_d").cache()
     n = vectors.count()
+    if n == 0:
+        vectors.unpersist()
+        return spark.createDataFrame([], "champion_id int, games bigint, rating double")
     # Summed loss + 0.5 |r|^2 equals n * (mean loss + (1 / n) / 2 * |r|^2).
     lr = LogisticRegression(featuresCol="vector", labelCol="label_d", regParam=1.0 / n, elasticNetParam=0.0,
                             standardization=False, fitIntercept=False, maxIter=2000, tol=1e-12)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from draftlake.functions import role_of
 from draftlake.operators.keyed import first_per_key, upsert_latest
+from draftlake.operators.updates import key_conflicts, update_rows
 from draftlake.operators.validate import orphan_rows, split_valid, with_parent_flag, with_reasons
 from draftlake.plans.players import latest_rank
 from draftlake.schema import SPECS
@@ -184,15 +185,11 @@ def normalize_positions(player_stats: DataFrame) -> tuple[DataFrame, DataFrame]:
     whether the new (match, team, role) key conflicts)."""
     loaded = first_per_key(player_stats.where(F.col("champion_id").isNotNull()),
                            ["match_id", "team_id", "position"], ["id"])
-    renamed = loaded.withColumn("_new", role_of("position"))
-    conflicts = (renamed.where(F.col("_new").isNotNull()).groupBy("match_id", "team_id", "_new")
-                 .agg(F.count("*").alias("_n")).where(F.col("_n") > 1).drop("_n")
-                 .withColumn("conflict", F.lit(True)))
-    flagged = renamed.join(conflicts, ["match_id", "team_id", "_new"], "left")
-    report = flagged.select("id", F.col("position").alias("old_position"), F.col("_new").alias("new_position"),
-                            F.coalesce("conflict", F.lit(False)).alias("conflict"))
-    updated = flagged.withColumn("position", F.col("_new")).select(*player_stats.columns)
-    return updated, report
+    updated = update_rows(loaded.withColumn("old_position", F.col("position")), F.lit(True),
+                          {"position": role_of("position")})
+    flagged = key_conflicts(updated, ["match_id", "team_id", "position"])
+    report = flagged.select("id", "old_position", F.col("position").alias("new_position"), "conflict")
+    return flagged.select(*player_stats.columns), report
 
 
 def refresh_latest(stored: DataFrame, changes: DataFrame, key, version) -> DataFrame:

@@ -58,6 +58,15 @@ class Store:
         df.write.parquet(staged)
         self.spark.read.parquet(staged).write.mode("overwrite").parquet(self.path(name))
 
+    def create_tables(self, specs) -> list[str]:
+        """Declare each spec's table in the session catalog over its folder in the store.
+
+        ``CREATE TABLE IF NOT EXISTS``: running it again changes nothing."""
+        for spec in specs:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {spec.name} ({spec.columns}) "
+                           f"USING parquet LOCATION '{self.path(spec.name)}'")
+        return [spec.name for spec in specs]
+
     def register(self, names) -> list[str]:
         """Make each stored table queryable with Spark SQL under its own name."""
         done = []

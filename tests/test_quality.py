@@ -35,3 +35,25 @@ def test_reapplying_changes_is_harmless(spark, sf001):
     once = q.refresh_latest(changes.limit(0), changes, ["puuid", "champion_id"], version)
     twice = q.refresh_latest(once, changes, ["puuid", "champion_id"], version)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_update_rows_and_key_conflicts(spark):
+    from draftlake.operators.updates import key_conflicts, update_rows
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(1, "m", "TOP"), (2, "m", "top"), (3, "m", "mid"), (4, None, "adc")],
+                               "id long, match_id string, position string")
+    upd = update_rows(df, F.col("position") != "mid", {"position": F.lower("position")})
+    got = {r.id: (r.position, r.conflict) for r in key_conflicts(upd, ["match_id", "position"]).collect()}
+    assert got == {1: ("top", True), 2: ("top", True), 3: ("mid", False), 4: ("adc", False)}
+
+
+def test_create_tables_is_idempotent(spark):
+    from draftlake.plans.loading import new_store
+    from draftlake.schema import SPECS
+    store = new_store(spark)
+    specs = [SPECS["collection_stats"]]
+    store.create_tables(specs)
+    spark.sql("INSERT INTO collection_stats VALUES ('k', 'v')")
+    store.create_tables(specs)
+    assert spark.sql("SELECT count(*) AS n FROM collection_stats").first().n == 1
+    spark.sql("DROP TABLE collection_stats")
