@@ -61,6 +61,11 @@ class LoadResult:
         return (self.table_name, self.read, self.inserted, self.duplicate, self.rejected)
 
 
+def _ntz(moment: dt.datetime) -> Column:
+    """A zone-less timestamp literal, built from text so no time zone is applied."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _target_types(spec: TableSpec, spark: SparkSession) -> dict[str, T.DataType]:
     schema = spark.createDataFrame([], spec.columns).schema
     return {f.name: f.dataType for f in schema.fields}
@@ -101,7 +106,7 @@ def conform(source: DataFrame, spec: TableSpec, now: dt.datetime) -> tuple[DataF
             cols.append(converted.alias(name))
         elif name in spec.defaults:
             value = spec.defaults[name]
-            lit = F.lit(now) if value == NOW else F.lit(value)
+            lit = _ntz(now) if value == NOW else F.lit(value)
             cols.append(lit.cast(target).alias(name))
         else:
             cols.append(F.lit(None).cast(target).alias(name))
@@ -316,8 +321,7 @@ def refresh_champion_patch_stats(store: Store, matches: DataFrame, player_stats:
     """Rebuild the stored champion_patch_stats table (replaced, never appended)."""
     now = now or dt.datetime.now(dt.UTC).replace(tzinfo=None)
     spec = SPECS["champion_patch_stats"]
-    stats = champion_patch_stats(matches, player_stats, team_stats).withColumn(
-        "updated_at", F.lit(now).cast("timestamp_ntz"))
+    stats = champion_patch_stats(matches, player_stats, team_stats).withColumn("updated_at", _ntz(now))
     types = dict(part.strip().split(" ", 1) for part in spec.columns.split(","))
     store.replace(spec.name, stats.select(*[(F.col(c) if c in stats.columns else F.lit(None)).cast(types[c]).alias(c)
                                             for c in spec.column_names]))
