@@ -50,10 +50,12 @@ def test_update_rows_and_key_conflicts(spark):
 def test_create_tables_is_idempotent(spark):
     from draftlake.plans.loading import new_store
     from draftlake.schema import SPECS
+    from dataclasses import replace
     store = new_store(spark)
-    specs = [SPECS["collection_stats"]]
+    # A name of its own, so no view registered by another test can shadow it.
+    specs = [replace(SPECS["collection_stats"], name="collection_stats_declared")]
     store.create_tables(specs)
-    spark.sql("INSERT INTO collection_stats VALUES ('k', 'v')")
+    spark.sql("INSERT INTO collection_stats_declared VALUES ('k', 'v')")
     store.create_tables(specs)
-    assert spark.sql("SELECT count(*) AS n FROM collection_stats").first().n == 1
-    spark.sql("DROP TABLE collection_stats")
+    assert spark.sql("SELECT count(*) AS n FROM collection_stats_declared").first().n == 1
+    spark.sql("DROP TABLE collection_stats_declared")
