@@ -96,26 +96,23 @@ def conform(source: DataFrame, spec: TableSpec, now: dt.datetime) -> tuple[DataF
         raise ValueError(f"{spec.name}: source columns unknown to the target: {unknown}")
     if spec.order not in source.columns:
         raise ValueError(f"{spec.name}: source lacks its order column {spec.order}")
-    cols, rules = [F.col(spec.order).alias(ORDER)], []
+    cols, kept_sources, rules = [F.col(spec.order).alias(ORDER)], [], []
     for name in spec.column_names:
         target = types[name]
         if name in source_types:
-            converted = _convert(F.col(name), source_types[name], target)
+            cols.append(_convert(F.col(name), source_types[name], target).alias(name))
             if source_types[name] != target:
-                rules.append((f"bad_{name}", F.col(name).isNotNull() & converted.isNull()))
-            cols.append(converted.alias(name))
+                # A value that was present but did not convert fails the row; the
+                # check reads the source value, kept beside the converted one.
+                kept_sources.append(F.col(name).alias(f"_src_{name}"))
+                rules.append((f"bad_{name}", F.col(f"_src_{name}").isNotNull() & F.col(name).isNull()))
         elif name in spec.defaults:
             value = spec.defaults[name]
             lit = _ntz(now) if value == NOW else F.lit(value)
             cols.append(lit.cast(target).alias(name))
         else:
             cols.append(F.lit(None).cast(target).alias(name))
-    # Type checks read the source values, so keep them beside the converted ones.
-    originals = [F.col(n).alias(f"_src_{n}") for n, _ in ((r[0][4:], None) for r in rules)]
-    frame = source.select(*cols, *originals)
-    rules = [(name, F.col(f"_src_{name[4:]}").isNotNull() & F.col(name[4:]).isNull())
-             for name, _ in rules]
-    return frame, rules
+    return source.select(*cols, *kept_sources), rules
 
 
 def check_rows(batch: DataFrame, spec: TableSpec, type_rules: list, store: Store) -> DataFrame:
