@@ -104,3 +104,22 @@ def test_reconcile_and_count(spark, sf001, duck001):
                      ["table_name"])
     got = L.count_stored_matches_job(spark, sf001).first().matches
     assert got == duck001.sql(L.COUNT_STORED_MATCHES_SQL).fetchall()[0][0]
+
+
+def test_hot_key_holding_a_third_of_rows_loads_once(spark):
+    store = L.new_store(spark)
+    L.load_table(spark.createDataFrame([(f"M{i}", i) for i in range(201)], "match_id string, row_seq long"),
+                 SPECS["matches"], store)
+    # Made-up rows: key (M0, 100, top) repeats 1,000 times (a third of the batch), with
+    # exact copies of its first row, a rejected row and 2,000 rows of ordinary keys.
+    hot = [(i, "M0", 100, "top", 7) for i in range(10, 1010)] + [(10, "M0", 100, "top", 7)] * 3
+    hot += [(5, "M0", 100, "top", None)]
+    rest = [(5000 + i, f"M{1 + i // 10}", 100 + 100 * (i % 2), f"p{i % 10 // 2}", 1) for i in range(2000)]
+    rows = spark.createDataFrame(hot + rest, "id long, match_id string, team_id int, position string, "
+                                             "champion_id int").repartition(6)
+    r = L.load_table(rows, SPECS["player_stats"], store)
+    assert r.read == 3004 and r.rejected == 1 and r.inserted == 1 + 2000 and r.duplicate == 1002
+    stored = store.read("player_stats")
+    hot_row = stored.where("match_id = 'M0' AND position = 'top'").collect()
+    assert len(hot_row) == 1 and hot_row[0].id == 1
+    assert sorted(x.id for x in stored.collect()) == list(range(1, 2002))
