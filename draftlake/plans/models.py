@@ -171,7 +171,7 @@ def compare_models(matches: DataFrame, player_stats: DataFrame, model_dir: str,
         "logistic_regression": draft_logistic_regression(),
         "random_forest": RandomForestClassifier(featuresCol="vector", labelCol="label_d", numTrees=50,
                                                 maxDepth=6, seed=7),
-        "gradient_boosted_trees": GBTClassifier(featuresCol="vector", labelCol="label_d", maxIter=30,
+        "gradient_boosted_trees": GBTClassifier(featuresCol="vector", labelCol="label_d", maxIter=20,
                                                 maxDepth=4, seed=7),
     }
     rows = []
