@@ -214,6 +214,12 @@ def report_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
     return spark.createDataFrame([r.row() for r in results], REPORT_SCHEMA)
 
 
+def load_totals(report: DataFrame) -> DataFrame:
+    """The load report with a final ``total`` row summing every table."""
+    total = report.agg(*[F.sum(c).alias(c) for c in ("read", "inserted", "duplicate", "rejected")])
+    return report.unionByName(total.withColumn("table_name", F.lit("total")))
+
+
 def reconcile_counts(spark: SparkSession, source_dir: str, store: Store, tables=None) -> DataFrame:
     """Source and stored row counts per table, labelled match, mismatch or skipped."""
     frames = []

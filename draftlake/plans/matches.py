@@ -37,8 +37,9 @@ def derive_patch(matches: DataFrame) -> DataFrame:
                     F.when(F.col("patch").isNotNull(), patch_minor("game_version")).alias("minor"))
 
 
-def patch_dimension(matches: DataFrame) -> DataFrame:
-    """One row per patch seen in games, with its numeric order and time span."""
+def patch_dimension(matches: DataFrame, metadata: DataFrame | None = None) -> DataFrame:
+    """One row per patch seen in games, with its numeric order and time span; release
+    metadata (a frame keyed by ``patch``), when given, is joined on."""
     g = derive_patch(matches).where(F.col("patch").isNotNull()).join(
         games(matches).select("match_id", "game_creation"), "match_id")
     per = g.groupBy("patch", "major", "minor").agg(
@@ -46,9 +47,10 @@ def patch_dimension(matches: DataFrame) -> DataFrame:
         F.max("game_creation").alias("_last"))
     # One row per patch (a few dozen a year): a global order over them is cheap.
     order = Window.orderBy("major", "minor")
-    return per.select("patch", "major", "minor", F.row_number().over(order).cast("int").alias("patch_order"),
-                      "games", epoch_millis_to_timestamp("_first").alias("first_game_at"),
-                      epoch_millis_to_timestamp("_last").alias("last_game_at"))
+    out = per.select("patch", "major", "minor", F.row_number().over(order).cast("int").alias("patch_order"),
+                     "games", epoch_millis_to_timestamp("_first").alias("first_game_at"),
+                     epoch_millis_to_timestamp("_last").alias("last_game_at"))
+    return out if metadata is None else out.join(metadata, "patch", "left")
 
 
 def side_win_rate(matches: DataFrame) -> DataFrame:

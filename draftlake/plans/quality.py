@@ -106,13 +106,37 @@ def champion_name_conflicts(player_stats: DataFrame) -> DataFrame:
     return out.where(F.size("names") >= 2)
 
 
+def agreed_names(df: DataFrame, id_col: str, name_col: str) -> DataFrame:
+    """One name per id (columns ``id``, ``name``): the most frequent trimmed name among
+    rows with both, ties to the name that sorts first by code point.
+
+    Counts are partial aggregates per (id, name); the result has one row per id."""
+    named = (df.where(F.col(id_col).isNotNull() & F.col(name_col).isNotNull())
+             .select(F.col(id_col).alias("id"), F.trim(name_col).alias("name")))
+    counts = named.groupBy("id", "name").agg(F.count("*").alias("n"))
+    return first_per_key(counts, ["id"], [F.col("n").desc(), F.col("name").asc()]).drop("n")
+
+
+def attach_names(df: DataFrame, names: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add a name column for each id column (``{id_column: name_column}``) by a left join
+    with a one-row-per-id name table."""
+    out = df
+    for id_col, name_col in columns.items():
+        out = out.join(names.select(F.col("id").alias(id_col), F.col("name").alias(name_col)), id_col, "left")
+    return out
+
+
 def champion_names(player_stats: DataFrame) -> DataFrame:
-    """One agreed name per champion id: its most frequent trimmed name, ties to the
-    name that sorts first."""
-    named = (player_stats.where(F.col("champion_id").isNotNull() & F.col("champion_name").isNotNull())
-             .select("champion_id", F.trim("champion_name").alias("name")))
-    counts = named.groupBy("champion_id", "name").agg(F.count("*").alias("n"))
-    return first_per_key(counts, ["champion_id"], [F.col("n").desc(), F.col("name").asc()]).drop("n")
+    """One agreed name per champion id, from participant rows."""
+    return agreed_names(player_stats, "champion_id", "champion_name").withColumnRenamed("id", "champion_id")
+
+
+def spell_names(player_stats: DataFrame) -> DataFrame:
+    """One agreed name per summoner spell id, from both spell slots of participant rows."""
+    both = (player_stats.select(F.col("summoner_1_id").alias("sid"), F.col("summoner_1_name").alias("sname"))
+            .unionByName(player_stats.select(F.col("summoner_2_id").alias("sid"),
+                                             F.col("summoner_2_name").alias("sname"))))
+    return agreed_names(both, "sid", "sname")
 
 
 def resolve_names(team_stats: DataFrame, player_stats: DataFrame) -> DataFrame:
@@ -121,9 +145,9 @@ def resolve_names(team_stats: DataFrame, player_stats: DataFrame) -> DataFrame:
             .selectExpr("id", "stack(5, " + ", ".join(f"{i}, ban_{i}_champion_id" for i in range(1, 6))
                         + ") AS (slot, ban_champion_id)")
             .where(F.col("ban_champion_id") > 0))
-    names = champion_names(player_stats).withColumnRenamed("champion_id", "ban_champion_id")
-    return (bans.join(names, "ban_champion_id", "left")
-            .select("id", F.col("slot").cast("int"), "ban_champion_id", F.col("name").alias("resolved_name")))
+    names = agreed_names(player_stats, "champion_id", "champion_name")
+    return (attach_names(bans, names, {"ban_champion_id": "resolved_name"})
+            .select("id", F.col("slot").cast("int"), "ban_champion_id", "resolved_name"))
 
 
 def most_frequent(df: DataFrame, column: str):

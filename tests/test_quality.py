@@ -59,3 +59,13 @@ def test_create_tables_is_idempotent(spark):
     store.create_tables(specs)
     assert spark.sql("SELECT count(*) AS n FROM collection_stats_declared").first().n == 1
     spark.sql("DROP TABLE collection_stats_declared")
+
+
+def test_names_for_spells_and_load_totals(spark, sf001):
+    from draftlake.plans.loading import LoadResult, load_totals, report_frame
+    ps = spark.read.parquet(f"{sf001}/player_stats.parquet")
+    spells = q.spell_names(ps)
+    assert spells.count() == spells.select("id").distinct().count() > 0
+    report = report_frame(spark, [LoadResult("a", 3, 1, 1, 1), LoadResult("b", 2, 2, 0, 0)])
+    total = load_totals(report).where("table_name = 'total'").first()
+    assert (total.read, total.inserted, total.duplicate, total.rejected) == (5, 3, 1, 1)
