@@ -13,8 +13,9 @@ from draftlake.sources.raw import RawTables
 from draftlake.streaming.batch import PARSED_PAYLOADS_SQL, json_int_sql
 from draftlake.streaming.landing import (
     champion_pick_counts,
-    hourly_arrivals,
+    new_games_per_hour,
     read_output,
+    run_arrival_counts,
     run_landing_stream,
 )
 
@@ -42,8 +43,15 @@ def stream_champion_counts_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def stream_hourly_arrivals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines per hour from a stateful streaming count; new games per hour from the
+    landing stream's new-game output."""
     out_root = _run(spark, source_dir)
-    return hourly_arrivals(read_output(spark, out_root, "lines"))
+    counts_path = f"{out_root}/hourly_lines"
+    run_arrival_counts(spark, source_dir, counts_path, f"{out_root}/_checkpoint_hourly", glob=PAYLOAD_FILE)
+    lines = spark.read.parquet(counts_path)
+    found = new_games_per_hour(read_output(spark, out_root, "new_games"))
+    return (lines.join(found, "window_start", "left")
+            .select("window_start", "lines", F.coalesce("new_games", F.lit(0)).alias("new_games")))
 
 
 def stream_score_drafts_job(spark: SparkSession, source_dir: str) -> DataFrame:

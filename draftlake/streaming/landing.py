@@ -131,6 +131,35 @@ def run_landing_stream(spark: SparkSession, landing_dir: str, out_root: str, sto
     return query
 
 
+def run_arrival_counts(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
+                       glob: str = DEFAULT_GLOB):
+    """Lines landed per hour as a stateful streaming aggregation.
+
+    Hour windows of ``received_at`` are counted in complete mode: the counts live in the
+    query's state store, survive restarts through the checkpoint, and a line arriving
+    late still lands in its own hour. State grows with the number of hours, not lines.
+    Each trigger rewrites the full result."""
+    stream = spark.readStream.schema(PAYLOAD_SCHEMA).option("pathGlobFilter", glob).parquet(landing_dir)
+    counts = (stream.groupBy(F.window("received_at", "1 hour").alias("w"))
+              .agg(F.count("*").alias("lines"))
+              .select(F.col("w.start").alias("window_start"), "lines"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(out_path)
+
+    query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query
+
+
+def new_games_per_hour(new_games: DataFrame) -> DataFrame:
+    """New games found per hour of their line's arrival."""
+    return (new_games.groupBy(F.window("received_at", "1 hour").alias("w"))
+            .agg(F.count("*").alias("new_games"))
+            .select(F.col("w.start").alias("window_start"), "new_games"))
+
+
 def hourly_arrivals(lines: DataFrame) -> DataFrame:
     """Lines landed and new games found per hour of arrival."""
     w = F.window("received_at", "1 hour")

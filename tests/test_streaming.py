@@ -75,3 +75,18 @@ def test_restart_and_replay_add_nothing(spark, sf001):
     assert got.count() == got.distinct().count()
     assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
     assert os.path.isdir(f"{out}/_checkpoint".replace("file:", ""))
+
+
+def test_stateful_hourly_counts_survive_a_restart(spark, sf001):
+    from draftlake.streaming.landing import hourly_arrivals, run_arrival_counts
+    land = work_path(spark, "arrivals-land")
+    out = work_path(spark, "arrivals-out")
+    early, late = _landing_files(spark, sf001, land)
+    early.coalesce(1).write.parquet(land)
+    run_arrival_counts(spark, land, f"{out}/counts", f"{out}/_checkpoint", glob="*.parquet")
+    late.coalesce(1).write.mode("append").parquet(land)
+    run_arrival_counts(spark, land, f"{out}/counts", f"{out}/_checkpoint", glob="*.parquet")
+    got = spark.read.parquet(f"{out}/counts")
+    whole = hourly_arrivals(spark.read.parquet(f"{sf001}/match_payloads.parquet")
+                            .withColumn("is_new", F.lit(False))).select("window_start", "lines")
+    assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
