@@ -33,20 +33,6 @@ def first_per_key_nulls_distinct(df: DataFrame, key: Sequence[str],
     return keyed.unionByName(df.where(has_null))
 
 
-def split_first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str],
-                        nulls_distinct: bool = False) -> DataFrame:
-    """Flag every row ``_first`` true for the winner of its key, false for duplicates."""
-    cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    rn = F.row_number().over(Window.partitionBy(*key).orderBy(*cols))
-    first = rn == 1
-    if nulls_distinct:
-        any_null = F.lit(False)
-        for k in key:
-            any_null = any_null | F.col(k).isNull()
-        first = any_null | first
-    return df.withColumn("_first", first)
-
-
 def anti_join_keys(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows of ``incoming`` whose key is not in ``stored`` (plain equality: null keys never match)."""
     cond = [incoming[k] == stored[k] for k in key]

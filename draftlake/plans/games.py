@@ -37,11 +37,6 @@ def games(matches: DataFrame) -> DataFrame:
                           if source in g.columns})
 
 
-def labelled_games(matches: DataFrame, with_patch: bool = False) -> DataFrame:
-    g = games(matches).where(F.col("labelled"))
-    return g.where(F.col("patch").isNotNull()) if with_patch else g
-
-
 def participant_rows(player_stats: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Deduplicated participant rows, before any game attributes are attached."""
     rows = (player_stats

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from draftlake.operators.checkpoints import materialize
 from draftlake.operators.ids import assign_dense_ids_counted
-from draftlake.operators.keyed import first_per_key, first_per_key_nulls_distinct
+from draftlake.operators.keyed import anti_join_keys, first_per_key, first_per_key_nulls_distinct
 from draftlake.operators.validate import REASONS, null_rules, with_parent_flag, with_reasons
 from draftlake.plans.champions import CHAMPION_PATCH_STATS_SQL, champion_patch_stats
 from draftlake.schema import LOAD_ORDER, NOW, SPECS, TableSpec
@@ -140,7 +140,7 @@ def new_rows(valid: DataFrame, spec: TableSpec, store: Store) -> DataFrame:
     else:
         first = first_per_key(valid, key, [ORDER])
     if store.exists(spec.name):
-        first = first.join(store.read(spec.name).select(*key), key, "left_anti")
+        first = anti_join_keys(first, store.read(spec.name), key)
     return first
 
 

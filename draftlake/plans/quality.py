@@ -126,11 +126,6 @@ def attach_names(df: DataFrame, names: DataFrame, columns: dict[str, str]) -> Da
     return out
 
 
-def champion_names(player_stats: DataFrame) -> DataFrame:
-    """One agreed name per champion id, from participant rows."""
-    return agreed_names(player_stats, "champion_id", "champion_name").withColumnRenamed("id", "champion_id")
-
-
 def spell_names(player_stats: DataFrame) -> DataFrame:
     """One agreed name per summoner spell id, from both spell slots of participant rows."""
     both = (player_stats.select(F.col("summoner_1_id").alias("sid"), F.col("summoner_1_name").alias("sname"))

@@ -11,11 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str, lower: int, upper: int,
-              num_partitions: int, properties: dict | None = None) -> DataFrame:
-    """Read a table in ``num_partitions`` parallel ranges of ``partition_column``.
+def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str, num_partitions: int,
+              lower: int | None = None, upper: int | None = None, properties: dict | None = None) -> DataFrame:
+    """Read a table in ``num_partitions`` parallel ranges of ``partition_column``; the
+    range bounds are read from the table when not given.
 
     Filters and column selections on the result are pushed into each range query."""
+    if lower is None or upper is None:
+        lower, upper = partition_bounds(spark, url, table, partition_column, properties)
     return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
                            numPartitions=num_partitions, properties=properties or {})
 
