@@ -63,3 +63,12 @@ def test_duration_quantiles_within_rank_error(spark, sf001, duck001):
             target = math.ceil(q * n)
             assert hi >= lo, "value not in group"
             assert lo - 0.01 * n <= target + 1e-9 and hi + 0.01 * n >= target - 1e-9
+
+
+def test_patch_dimension_joins_release_metadata(spark):
+    rows = [("a", "15.9.1", 1, 1), ("b", "15.10.1", 2, 2)]
+    df = spark.createDataFrame(rows, "match_id string, game_version string, game_creation long, row_seq long")
+    # Made-up release dates.
+    meta = spark.createDataFrame([("15.9", "2025-05-01")], "patch string, release_date string")
+    got = {r.patch: r.release_date for r in mt.patch_dimension(df, meta).collect()}
+    assert got == {"15.9": "2025-05-01", "15.10": None}

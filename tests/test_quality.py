@@ -69,3 +69,13 @@ def test_names_for_spells_and_load_totals(spark, sf001):
     report = report_frame(spark, [LoadResult("a", 3, 1, 1, 1), LoadResult("b", 2, 2, 0, 0)])
     total = load_totals(report).where("table_name = 'total'").first()
     assert (total.read, total.inserted, total.duplicate, total.rejected) == (5, 3, 1, 1)
+
+
+def test_attach_names_fills_several_id_columns(spark):
+    # Made-up champion names, with a lower-case and a padded spelling.
+    ps = spark.createDataFrame([(1, "Ahri"), (1, "Ahri "), (1, "ahri"), (2, "Zed"), (None, "x")],
+                               "champion_id int, champion_name string")
+    names = q.agreed_names(ps, "champion_id", "champion_name")
+    picks = spark.createDataFrame([(1, 2), (2, 3)], "pick int, ban int")
+    got = sorted(q.attach_names(picks, names, {"pick": "pick_name", "ban": "ban_name"}).collect())
+    assert [(r.pick, r.pick_name, r.ban, r.ban_name) for r in got] == [(1, "Ahri", 2, "Zed"), (2, "Zed", 3, None)]
