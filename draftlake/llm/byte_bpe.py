@@ -20,7 +20,7 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from draftlake.llm.pretokens import chunks, pieces
+from draftlake.llm.pretokens import chunk_pieces, chunks, distinct_chunks, pieces
 from draftlake.llm.texts import per_text
 from draftlake.sources.raw import read_raw
 
@@ -28,7 +28,7 @@ NONE = np.int32(2**31 - 1)
 #: Cells of one matrix, and the longest piece that is merged in a matrix.
 CELLS, LONGEST_ROW = 1_000_000, 2048
 #: Chunks whose ids a worker keeps.
-KEPT_CHUNKS = 400_000
+KEPT_CHUNKS = 1_000_000
 
 
 class PairTable:
@@ -89,7 +89,7 @@ class ByteBPE:
         self.bytes_of = [b""] * (max(vocabulary.values()) + 1)
         for word, i in vocabulary.items():
             self.bytes_of[i] = word
-        self.kept: dict[str, bytes] = {}
+        self.kept: dict = {}
 
     def encode_pieces(self, words: list[bytes]) -> list[bytes]:
         """The ids of each piece, as little-endian unsigned 32-bit integers."""
@@ -175,17 +175,25 @@ class ByteBPE:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        cut = [chunks(t) for t in texts]
+        heads, cut = chunks(texts)
+        distinct, numbers, ends = distinct_chunks(cut)
         if len(self.kept) > KEPT_CHUNKS:
             self.kept.clear()
-        new = list(set(chain.from_iterable(c[1:] for c in cut)) - self.kept.keys())
-        heads = [c[0] for c in cut]
-        split = [pieces(w) for w in chain(heads, (" " + w for w in new))]
-        words = list(set(chain.from_iterable(split)))
+        split = {w: chunk_pieces(w) for w in distinct if w not in self.kept}
+        before = list(map(pieces, heads))
+        words = list(set(chain(chain.from_iterable(before), chain.from_iterable(split.values()))))
         ids = dict(zip(words, self.encode_pieces([w.encode() for w in words])))
-        found = [b"".join(map(ids.__getitem__, s)) for s in split]
-        self.kept.update(zip(new, found[len(heads):]))
-        return [b"".join([head, *map(self.kept.__getitem__, c[1:])]) for head, c in zip(found, cut)]
+        self.kept.update((w, b"".join(map(ids.__getitem__, s))) for w, s in split.items())
+
+        each = list(map(self.kept.__getitem__, distinct))
+        sizes = np.fromiter(map(len, each), np.int32, len(each)) // 4
+        starts, own = np.cumsum(sizes) - sizes, sizes[numbers]
+        upto = np.cumsum(own)
+        where = np.repeat((starts[numbers] - upto + own).astype(np.int32), own)
+        where += np.arange(len(where), dtype=np.int32)
+        flat = np.frombuffer(b"".join(each), "<u4")[where].tobytes()
+        bounds = (np.r_[0, upto][np.r_[0, ends]] * 4).tolist()
+        return [b"".join([*map(ids.__getitem__, h), flat[a:b]]) for h, a, b in zip(before, bounds, bounds[1:])]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))

@@ -27,7 +27,7 @@ from draftlake.operators.checkpoints import materialize
 from draftlake.sources.raw import read_raw
 
 #: Nodes that branch and bound may open, fillings it compares at each, and steps to find them.
-NODES, FILLINGS, STEPS = 20_000, 3, 1_000
+NODES, FILLINGS, STEPS = 4_000, 3, 1_000
 
 Pattern = tuple[int, ...]  # the lengths in one sequence, longest first
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 from functools import lru_cache, partial
 from itertools import chain
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from draftlake.llm.byte_bpe import KEPT_CHUNKS, ByteBPE, default_path, from_json, read_file, special_pattern
-from draftlake.llm.pretokens import chunks, pieces
+from draftlake.llm.pretokens import chunk_pieces, chunks, distinct_chunks, pieces
 from draftlake.llm.texts import per_text
 from draftlake.sources.raw import read_raw
 
@@ -45,17 +46,19 @@ class Counter:
             counts[i] = len(own) - 1
             parts += own
             owner += [i] * len(own)
-        cut = [chunks(p) for p in parts]
+        heads, cut = chunks(parts)
+        distinct, numbers, ends = distinct_chunks(cut)
         if len(self.kept) > KEPT_CHUNKS:
             self.kept.clear()
-        new = list(set(chain.from_iterable(c[1:] for c in cut)) - self.kept.keys())
-        split = [pieces(w) for w in chain((c[0] for c in cut), (" " + w for w in new))]
-        rest = list(set(chain.from_iterable(split)) - self.whole)
+        split = {w: chunk_pieces(w) for w in distinct if w not in self.kept}
+        before = list(map(pieces, heads))
+        rest = list(set(chain(chain.from_iterable(before), chain.from_iterable(split.values()))) - self.whole)
         merged = dict(zip(rest, (len(x) // 4 for x in self.bpe.encode_pieces([w.encode() for w in rest]))))
-        found = [sum(merged.get(w, 1) for w in s) for s in split]
-        self.kept.update(zip(new, found[len(cut):]))
-        for i, head, c in zip(owner, found, cut):
-            counts[i] += head + sum(map(self.kept.__getitem__, c[1:]))
+        self.kept.update((w, sum(merged.get(x, 1) for x in s)) for w, s in split.items())
+        each = np.fromiter(map(self.kept.__getitem__, distinct), np.int64, len(distinct))
+        upto = np.r_[0, np.cumsum(each[numbers])][np.r_[0, ends]]
+        for i, head, n in zip(owner, before, np.diff(upto).tolist()):
+            counts[i] += n + sum(merged.get(x, 1) for x in head)
         return counts
 
 
