@@ -13,14 +13,16 @@ import hashlib
 import heapq
 import json
 import os
+from array import array
 from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from draftlake.llm.pretokens import chunk_pieces, chunks, distinct_chunks, pieces
+from draftlake.llm.pretokens import SPLIT, chunk_pieces, chunks, distinct_chunks
 from draftlake.llm.texts import per_text
 from draftlake.sources.raw import read_raw
 
@@ -28,7 +30,7 @@ NONE = np.int32(2**31 - 1)
 #: Cells of one matrix, and the longest piece that is merged in a matrix.
 CELLS, LONGEST_ROW = 1_000_000, 2048
 #: Chunks whose ids a worker keeps.
-KEPT_CHUNKS = 1_000_000
+KEPT_CHUNKS = 250_000
 
 
 class PairTable:
@@ -73,13 +75,44 @@ class PairTable:
         return out.reshape(shape)
 
 
-class ByteBPE:
+class ChunkEncoder:
+    """Encodes texts chunk by chunk. ``encode_words`` gives the ids of chunks not met before."""
+
+    def __init__(self):
+        self.kept: dict[str, bytes] = {}
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        raise NotImplementedError
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as little-endian unsigned 32-bit integers."""
+        heads, cut = chunks(texts)
+        distinct, numbers, ends = distinct_chunks(cut)
+        if len(self.kept) > KEPT_CHUNKS:  # what stands in this batch again is likely to return
+            self.kept = {w: self.kept[w] for w in distinct if w in self.kept}
+        new = [w for w in distinct if w not in self.kept]
+        found = self.encode_words(heads + [" " + w for w in new])
+        self.kept.update(zip(new, found[len(heads):]))
+
+        each = list(map(self.kept.__getitem__, distinct))
+        sizes = np.fromiter(map(len, each), np.int32, len(each)) // 4
+        starts, own = np.cumsum(sizes) - sizes, sizes[numbers]
+        upto = np.cumsum(own)
+        where = np.repeat((starts[numbers] - upto + own).astype(np.int32), own)
+        where += np.arange(len(where), dtype=np.int32)
+        flat = np.frombuffer(b"".join(each), "<u4")[where].tobytes()
+        bounds = (np.r_[0, upto][np.r_[0, ends]] * 4).tolist()
+        return [head + flat[a:b] for head, a, b in zip(found, bounds, bounds[1:])]
+
+
+class ByteBPE(ChunkEncoder):
     """A vocabulary whose ids are also merge ranks: ``vocabulary`` maps bytes to ids.
 
     ``merges`` lists the pairs that may merge; by default, every pair of entries whose
     joined bytes are an entry."""
 
     def __init__(self, vocabulary: dict[bytes, int], merges: list[tuple[bytes, bytes]] | None = None):
+        super().__init__()
         if merges is None:
             merges = [(w[:i], w[i:]) for w in vocabulary for i in range(1, len(w))
                       if w[:i] in vocabulary and w[i:] in vocabulary]
@@ -89,7 +122,6 @@ class ByteBPE:
         self.bytes_of = [b""] * (max(vocabulary.values()) + 1)
         for word, i in vocabulary.items():
             self.bytes_of[i] = word
-        self.kept: dict = {}
 
     def encode_pieces(self, words: list[bytes]) -> list[bytes]:
         """The ids of each piece, as little-endian unsigned 32-bit integers."""
@@ -173,27 +205,11 @@ class ByteBPE:
                     heapq.heappush(heap, (r, a))
         return np.array([i for i in ids if i >= 0], "<u4").tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit integers."""
-        heads, cut = chunks(texts)
-        distinct, numbers, ends = distinct_chunks(cut)
-        if len(self.kept) > KEPT_CHUNKS:
-            self.kept.clear()
-        split = {w: chunk_pieces(w) for w in distinct if w not in self.kept}
-        before = list(map(pieces, heads))
-        words = list(set(chain(chain.from_iterable(before), chain.from_iterable(split.values()))))
-        ids = dict(zip(words, self.encode_pieces([w.encode() for w in words])))
-        self.kept.update((w, b"".join(map(ids.__getitem__, s))) for w, s in split.items())
-
-        each = list(map(self.kept.__getitem__, distinct))
-        sizes = np.fromiter(map(len, each), np.int32, len(each)) // 4
-        starts, own = np.cumsum(sizes) - sizes, sizes[numbers]
-        upto = np.cumsum(own)
-        where = np.repeat((starts[numbers] - upto + own).astype(np.int32), own)
-        where += np.arange(len(where), dtype=np.int32)
-        flat = np.frombuffer(b"".join(each), "<u4")[where].tobytes()
-        bounds = (np.r_[0, upto][np.r_[0, ends]] * 4).tolist()
-        return [b"".join([*map(ids.__getitem__, h), flat[a:b]]) for h, a, b in zip(before, bounds, bounds[1:])]
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        split = [chunk_pieces(w) for w in words]
+        distinct = list(set(chain.from_iterable(split)))
+        ids = dict(zip(distinct, self.encode_pieces([w.encode() for w in distinct])))
+        return [b"".join(map(ids.__getitem__, s)) for s in split]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -239,18 +255,24 @@ def from_json(data: bytes) -> tuple[ByteBPE, dict[str, int]]:
     return ByteBPE(vocabulary, merges), special
 
 
-class TextEncoder:
-    """Encodes as a JSON tokenizer file states; special strings inside a text get their own id."""
+class TextEncoder(ChunkEncoder):
+    """Encodes as a JSON tokenizer file states; special strings inside a text get their own id.
+    New chunks are merged by ``tiktoken``, which takes the file's ids as merge ranks."""
 
     def __init__(self, data: bytes):
-        self.bpe, special = from_json(data)
+        super().__init__()
+        bpe, special = from_json(data)
+        ranks = {word: i for i, word in enumerate(bpe.bytes_of) if word}
+        self.merge = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.special = {w: np.array([i], "<u4").tobytes() for w, i in special.items()}
         self.any = special_pattern(special)
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        return [array("I", self.merge(w)).tobytes() for w in words]
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit integers."""
         cut = [self.any.split(t) for t in texts]  # texts and special strings in turn
-        ids = iter(self.bpe.encode([part for c in cut for part in c[::2]]))
+        ids = iter(super().encode([part for c in cut for part in c[::2]]))
         return [b"".join(self.special[part] if i % 2 else next(ids) for i, part in enumerate(c)) for c in cut]
 
 

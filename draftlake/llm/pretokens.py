@@ -41,12 +41,13 @@ def pieces(text: str) -> list[str]:
 
 
 def chunk_pieces(chunk: str) -> list[str]:
-    """The pieces of " " + chunk; a word, alone or with one mark behind it, needs no pattern."""
-    if chunk.isalpha():
-        return [" " + chunk]
-    if chunk[-1:] in _MARKS and chunk[:-1].isalpha():
-        return [" " + chunk[:-1], chunk[-1]]
-    return pieces(" " + chunk)
+    """The same for a chunk. A word, alone or with one mark behind it, needs no pattern."""
+    word = chunk[1:] if chunk[:1] == " " else chunk
+    if word.isalpha():
+        return [chunk]
+    if word[-1:] in _MARKS and word[:-1].isalpha():
+        return [chunk[:-1], chunk[-1]]
+    return pieces(chunk)
 
 
 def chunks(texts: list[str]) -> tuple[list[str], pa.ListArray]:

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from draftlake.llm.byte_bpe import KEPT_CHUNKS, ByteBPE, default_path, from_json, read_file, special_pattern
-from draftlake.llm.pretokens import chunk_pieces, chunks, distinct_chunks, pieces
+from draftlake.llm.pretokens import chunk_pieces, chunks, distinct_chunks
 from draftlake.llm.texts import per_text
 from draftlake.sources.raw import read_raw
 
@@ -48,17 +48,18 @@ class Counter:
             owner += [i] * len(own)
         heads, cut = chunks(parts)
         distinct, numbers, ends = distinct_chunks(cut)
-        if len(self.kept) > KEPT_CHUNKS:
-            self.kept.clear()
-        split = {w: chunk_pieces(w) for w in distinct if w not in self.kept}
-        before = list(map(pieces, heads))
-        rest = list(set(chain(chain.from_iterable(before), chain.from_iterable(split.values()))) - self.whole)
+        if len(self.kept) > KEPT_CHUNKS:  # what stands in this batch again is likely to return
+            self.kept = {w: self.kept[w] for w in distinct if w in self.kept}
+        new = [w for w in distinct if w not in self.kept]
+        split = [chunk_pieces(w) for w in chain(heads, (" " + w for w in new))]
+        rest = list(set(chain.from_iterable(split)) - self.whole)
         merged = dict(zip(rest, (len(x) // 4 for x in self.bpe.encode_pieces([w.encode() for w in rest]))))
-        self.kept.update((w, sum(merged.get(x, 1) for x in s)) for w, s in split.items())
+        found = [sum(merged.get(x, 1) for x in s) for s in split]
+        self.kept.update(zip(new, found[len(heads):]))
         each = np.fromiter(map(self.kept.__getitem__, distinct), np.int64, len(distinct))
         upto = np.r_[0, np.cumsum(each[numbers])][np.r_[0, ends]]
-        for i, head, n in zip(owner, before, np.diff(upto).tolist()):
-            counts[i] += n + sum(merged.get(x, 1) for x in head)
+        for i, head, n in zip(owner, found, np.diff(upto).tolist()):
+            counts[i] += head + n
         return counts
 
 
