@@ -34,6 +34,8 @@ TELLING = re.compile("[0-9@]")
 TRAINING_DOCS, TRAINING_MENTIONS = 20_000, 50
 #: Log-odds against a label that the recognisers did not give: it takes support from elsewhere.
 CAUTION = 4.0
+#: Pairs of alike mentions assumed to agree, for one that does not, before any are counted.
+AGREEING = 50.0
 ROUNDS, DAMPING = 12, 0.3
 
 
@@ -115,17 +117,22 @@ class SkipChainField:
 
     @classmethod
     def fit(cls, examples: list[list[tuple[int, list[float], str | None]]], steps: int = 300) -> SkipChainField:
-        """Fits each kind of potential by itself on documents of (label, shape, likeness)."""
+        """Fits each kind of potential by itself on documents of (label, shape, likeness).
+
+        What the recognisers missed but resembles something they found in the document has no
+        known label, so it is left out."""
         n = len(KINDS) + 1
+        found = [{key for label, _, key in doc if label} for doc in examples]
+        examples = [[x for x in doc if x[0] or x[2] is None or x[2] not in keys] for doc, keys in zip(examples, found)]
         labels = np.array([x[0] for doc in examples for x in doc], int)
-        shapes = np.array([x[1] for doc in examples for x in doc]).reshape(len(labels), -1)
+        shapes = np.array([x[1] for doc in examples for x in doc]).reshape(len(labels), len(_shape("")))
         if not len(labels):
             return cls(np.zeros((len(_shape("")), n)), np.zeros((n, n)), 0.0)
         weights, target = np.zeros((shapes.shape[1], n)), np.eye(n)[labels]
         for _ in range(steps):  # softmax regression
             odds = np.exp(shapes @ weights)
             weights += shapes.T @ (target - odds / odds.sum(1, keepdims=True)) / len(labels) - 1e-4 * weights
-        follow, alike = np.ones((n, n)), [1.0, 1.0]
+        follow, alike = np.ones((n, n)), [1.0, AGREEING]
         for doc in examples:
             last = {}
             for (a, *_), (b, *_) in zip(doc, doc[1:]):
