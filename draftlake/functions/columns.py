@@ -46,9 +46,9 @@ def patch_of(version) -> Column:
 def patch_sort_key(patch) -> Column:
     """Numeric order of a 'major.minor' patch: 15.9 sorts before 15.10."""
     p = _col(patch)
-    major = F.split_part(p, F.lit("."), F.lit(1)).try_cast("int")
-    minor = F.split_part(p, F.lit("."), F.lit(2)).try_cast("int")
-    return F.when(major.isNotNull() & minor.isNotNull(), major * F.lit(1_000_000) + minor)
+    major = F.split_part(p, F.lit("."), F.lit(1)).try_cast("int").cast("long")
+    minor = F.split_part(p, F.lit("."), F.lit(2)).try_cast("int").cast("long")
+    return F.when(major.isNotNull() & minor.isNotNull(), F.shiftleft(major, 32) + minor)
 
 
 def role_of(position) -> Column:

@@ -67,7 +67,8 @@ def export_draft_csv(matches: DataFrame, player_stats: DataFrame, team_stats: Da
     arrays) and return the rows read back with the header's types."""
     d = draft_slots(matches, player_stats, team_stats).where(F.col("label").isNotNull())
     d.select("match_id", "patch", "region", *PICK_COLUMNS, *BAN_SLOT_COLUMNS, "label") \
-        .write.mode("overwrite").option("header", True).csv(path)
+        .write.mode("overwrite").option("header", True) \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     spark = matches.sparkSession
     return spark.read.option("header", True).schema(CSV_SCHEMA).csv(path)
 

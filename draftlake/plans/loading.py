@@ -71,17 +71,25 @@ def _target_types(spec: TableSpec, spark: SparkSession) -> dict[str, T.DataType]
     return {f.name: f.dataType for f in schema.fields}
 
 
+FLOAT_MAX = 3.4028234663852886e38
+
+
 def _convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
     """Source value to the target type: fractions round half away from zero into
     integers, integer text is accepted, anything else that does not fit gives null."""
     if source == target:
         return value
     if isinstance(target, INTEGRAL):
-        if isinstance(source, (T.FloatType, T.DoubleType, T.DecimalType)):
+        if isinstance(source, T.DecimalType):
+            return F.round(value).try_cast(target)
+        if isinstance(source, (T.FloatType, T.DoubleType)):
             return F.round(value.cast("double")).try_cast(target)
         if isinstance(source, T.StringType):
             text = F.trim(value)
             return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(target))
+    if isinstance(target, T.FloatType):  # a number beyond its range does not fit
+        wide = value.try_cast("double")
+        return F.when(F.isnan(wide) | (F.abs(wide) == float("inf")) | (F.abs(wide) <= FLOAT_MAX), wide.try_cast(target))
     return value.try_cast(target)
 
 

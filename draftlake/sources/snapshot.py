@@ -32,21 +32,32 @@ def export_snapshot(tables: dict[str, DataFrame], path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{MANIFEST}").select("table_name", "row_count", "column_count")
 
 
+def _is_absent(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return True
+        raise
+    return False
+
+
 def restore_snapshot(spark: SparkSession, path: str, store: Store,
                      specs: tuple[TableSpec, ...] = LOAD_ORDER) -> DataFrame:
     """Replace the store's tables with the snapshot's and check counts against the manifest.
 
     Without a snapshot folder every table is left empty and typed (status 'empty').
-    A missing or damaged table, or a count that differs from the manifest, raises."""
-    try:
-        manifest = spark.read.parquet(f"{path}/{MANIFEST}").collect()
-    except AnalysisException:
-        manifest = None
-    if manifest is None:
+    A folder without a readable manifest raises before the store is touched; so does a
+    missing or damaged table, or a count that differs from the manifest."""
+    if _is_absent(spark, path):
         for spec in specs:
             store.overwrite(spec.name, store.empty(spec))
         return spark.createDataFrame([(s.name, 0, "empty") for s in specs],
                                      "table_name string, restored_rows bigint, status string")
+    try:
+        manifest = spark.read.parquet(f"{path}/{MANIFEST}").collect()
+    except Exception as err:
+        raise RuntimeError(f"the snapshot in {path} has no readable manifest: {err}") from err
     out = []
     for entry in manifest:
         schema = StructType.fromJson(json.loads(entry["schema_ddl"]))

@@ -19,14 +19,17 @@ from draftlake.streaming.landing import (
     run_landing_stream,
 )
 
-PAYLOAD_FILE = "match_payloads.parquet"
+def _landing(source_dir: str) -> str:
+    """The payload table as a stream source, be it one file or a folder of part files. A
+    stream lists a plain file path as an empty folder, so the path is given as a pattern."""
+    return f"{source_dir.rstrip('/')}/match_payloads.parque[t]"
 
 
 def _run(spark: SparkSession, source_dir: str, with_rates: bool = False) -> str:
     t = RawTables(spark, source_dir)
     out_root = work_path(spark, "landing")
     rates = champion_rates(t.matches, t.player_stats) if with_rates else None
-    run_landing_stream(spark, source_dir, out_root, t.matches.select("match_id"), rates, glob=PAYLOAD_FILE)
+    run_landing_stream(spark, _landing(source_dir), out_root, t.matches.select("match_id"), rates, glob="*")
     return out_root
 
 
@@ -47,7 +50,7 @@ def stream_hourly_arrivals_job(spark: SparkSession, source_dir: str) -> DataFram
     landing stream's new-game output."""
     out_root = _run(spark, source_dir)
     counts_path = f"{out_root}/hourly_lines"
-    run_arrival_counts(spark, source_dir, counts_path, f"{out_root}/_checkpoint_hourly", glob=PAYLOAD_FILE)
+    run_arrival_counts(spark, _landing(source_dir), counts_path, f"{out_root}/_checkpoint_hourly", glob="*")
     lines = spark.read.parquet(counts_path)
     found = new_games_per_hour(read_output(spark, out_root, "new_games"))
     return (lines.join(found, "window_start", "left")
