@@ -18,10 +18,12 @@ import datetime as dt
 import logging
 import math
 from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,11 +41,14 @@ from draftlake.sources.store import Store
 log = logging.getLogger(__name__)
 
 ORDER = "_order"
+BAD = "_bad"        # names of the columns whose source value does not fit
+REPORTS = "_reports"
 # Range partitions used to number new rows: about this many rows each.
 ROWS_PER_ID_PARTITION = 2_000_000
 MAX_ID_PARTITIONS = 100_000
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 REPORT_SCHEMA = "table_name string, read bigint, inserted bigint, duplicate bigint, rejected bigint"
+STORED_REPORT_SCHEMA = f"loaded_at timestamp_ntz, {REPORT_SCHEMA}, stored_rows bigint, status string, error string"
 
 
 @dataclass
@@ -56,6 +61,7 @@ class LoadResult:
     status: str = "loaded"        # loaded, skipped or failed
     error: str | None = None
     rows: DataFrame | None = None   # the inserted rows, as stored
+    stored_rows: int | None = None  # rows of the stored table after the load
 
     def row(self):
         return (self.table_name, self.read, self.inserted, self.duplicate, self.rejected)
@@ -93,18 +99,19 @@ def _convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
     return value.try_cast(target)
 
 
-def conform(source: DataFrame, spec: TableSpec, now: dt.datetime) -> tuple[DataFrame, list]:
-    """Project a raw batch onto the spec's columns; returns the frame and type rules."""
+def conform(source: DataFrame, spec: TableSpec, now: dt.datetime) -> DataFrame:
+    """Project a raw batch onto the spec's columns, with its source order and ``_bad``, the
+    columns whose value is present but does not convert. A reader may bring its own ``_bad``."""
     spark = source.sparkSession
     types = _target_types(spec, spark)
     source_types = {f.name: f.dataType for f in source.schema.fields}
-    allowed = set(spec.column_names) | {spec.order}
+    allowed = set(spec.column_names) | {spec.order, BAD}
     unknown = [c for c in source.columns if c not in allowed]
     if unknown:
         raise ValueError(f"{spec.name}: source columns unknown to the target: {unknown}")
     if spec.order not in source.columns:
         raise ValueError(f"{spec.name}: source lacks its order column {spec.order}")
-    cols, kept_sources, rules = [F.col(spec.order).alias(ORDER)], [], []
+    cols, kept_sources, checks = [F.col(spec.order).cast("bigint").alias(ORDER)], [], []
     for name in spec.column_names:
         target = types[name]
         if name in source_types:
@@ -113,24 +120,29 @@ def conform(source: DataFrame, spec: TableSpec, now: dt.datetime) -> tuple[DataF
                 # A value that was present but did not convert fails the row; the
                 # check reads the source value, kept beside the converted one.
                 kept_sources.append(F.col(name).alias(f"_src_{name}"))
-                rules.append((f"bad_{name}", F.col(f"_src_{name}").isNotNull() & F.col(name).isNull()))
+                checks.append(F.when(F.col(f"_src_{name}").isNotNull() & F.col(name).isNull(), F.lit(name)))
         elif name in spec.defaults:
             value = spec.defaults[name]
             lit = _ntz(now) if value == NOW else F.lit(value)
             cols.append(lit.cast(target).alias(name))
         else:
             cols.append(F.lit(None).cast(target).alias(name))
-    return source.select(*cols, *kept_sources), rules
+    found = F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
+    if BAD in source.columns:
+        kept_sources.append(F.col(BAD))
+        found = F.concat(F.coalesce(F.col(BAD), F.array().cast("array<string>")), found)
+    return source.select(*cols, *kept_sources).select(ORDER, *spec.column_names, found.alias(BAD))
 
 
-def check_rows(batch: DataFrame, spec: TableSpec, type_rules: list, store: Store) -> DataFrame:
+def check_rows(batch: DataFrame, spec: TableSpec, store: Store) -> DataFrame:
     """Add ``reasons``: the rules each row fails (required columns, types, parent)."""
-    rules = null_rules(spec.required_columns) + type_rules
+    rules = null_rules(spec.required_columns)
     if spec.parent is not None:
         column, parent_table, parent_column = spec.parent
         batch = with_parent_flag(batch, column, store.read(parent_table), parent_column)
         rules.append((f"orphan_{parent_table}", ~F.col("_has_parent")))
-    return with_reasons(batch, rules).drop("_has_parent")
+    bad_values = F.transform(BAD, lambda c: F.concat(F.lit("bad_"), c))
+    return with_reasons(batch, rules).withColumn(REASONS, F.concat(REASONS, bad_values)).drop("_has_parent", BAD)
 
 
 def new_rows(valid: DataFrame, spec: TableSpec, store: Store) -> DataFrame:
@@ -152,16 +164,18 @@ def new_rows(valid: DataFrame, spec: TableSpec, store: Store) -> DataFrame:
     return first
 
 
-def load_table(source: DataFrame | None, spec: TableSpec, store: Store,
+def load_table(source: DataFrame | list[DataFrame] | None, spec: TableSpec, store: Store,
                now: dt.datetime | None = None) -> LoadResult:
-    """Load one raw batch into its stored table; see the module docstring."""
+    """Load one raw batch into its stored table; see the module docstring. A batch may be
+    several frames with different columns: each takes the defaults of those it lacks."""
     now = now or dt.datetime.now(dt.UTC).replace(tzinfo=None)
-    if source is None:
+    sources = [source] if isinstance(source, DataFrame) else source
+    if not sources:
         return LoadResult(spec.name, 0, 0, 0, 0, status="skipped")
-    batch, type_rules = conform(source, spec, now)
+    batch = reduce(DataFrame.unionByName, [conform(s, spec, now) for s in sources])
     # Checked once and materialised: what is written, quarantined and counted are the
     # same rows even though the target changes during the load.
-    checked = materialize(check_rows(batch, spec, type_rules, store))
+    checked = materialize(check_rows(batch, spec, store))
     ok = F.size(REASONS) == 0
     tally = checked.agg(F.count("*").alias("read"), F.count_if(~ok).alias("rejected")).first()
     if not tally["read"]:
@@ -185,24 +199,43 @@ def load_table(source: DataFrame | None, spec: TableSpec, store: Store,
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
+    """The raw table, or None if there is none; a table that cannot be read raises."""
     try:
         return read_raw(spark, source_dir, name)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def load_dataset(spark: SparkSession, source_dir: str, store: Store, tables=None,
                  now: dt.datetime | None = None) -> list[LoadResult]:
-    """Load raw tables, parents before their children; a table that fails is reported
-    and the rest go on. Tables of one wave have no parent in that wave, so their Spark
-    jobs are submitted side by side."""
-    wanted = set(tables) if tables else None
-    specs = [s for s in LOAD_ORDER if wanted is None or s.name in wanted]
+    """Load the raw tables of a folder, all or the named ones; see ``load_sources``."""
+    specs = [s for s in LOAD_ORDER if not tables or s.name in tables]
+    return load_sources(lambda spec: read_source(spark, source_dir, spec.name), specs, store, now)
+
+
+def _load_and_reconcile(source, spec: TableSpec, store: Store, now: dt.datetime) -> LoadResult:
+    before = store.read(spec.name).count() if store.exists(spec.name) else 0
+    result = load_table(source, spec, store, now)
+    result.stored_rows = store.read(spec.name).count()
+    if result.stored_rows != before + result.inserted:
+        raise RuntimeError(f"{result.stored_rows} rows stored, {before} + {result.inserted} expected")
+    return result
+
+
+def load_sources(read: Callable[[TableSpec], DataFrame | list[DataFrame] | None], specs: list[TableSpec],
+                 store: Store, now: dt.datetime | None = None) -> list[LoadResult]:
+    """Load what ``read`` gives for each table, parents before their children; a table that
+    fails is reported and the rest go on. Tables of one wave have no parent in that wave, so
+    their Spark jobs are submitted side by side. The stored rows are counted against the
+    inserted ones, and the report is appended to the store's ``_reports``."""
+    now = now or dt.datetime.now(dt.UTC).replace(tzinfo=None)
     done: dict[str, LoadResult] = {}
 
     def run(spec: TableSpec) -> LoadResult:
         try:
-            return load_table(read_source(spark, source_dir, spec.name), spec, store, now)
+            return _load_and_reconcile(read(spec), spec, store, now)
         except Exception as err:  # one failed table must not stop the others
             log.error("loading %s failed: %s", spec.name, err)
             return LoadResult(spec.name, status="failed", error=str(err))
@@ -215,7 +248,10 @@ def load_dataset(spark: SparkSession, source_dir: str, store: Store, tables=None
             for spec, result in zip(ready, pool.map(run, ready)):
                 done[spec.name] = result
             pending = [s for s in pending if s.name not in done]
-    return [done[s.name] for s in specs]
+    results = [done[s.name] for s in specs]
+    store.append(REPORTS, store.spark.createDataFrame(
+        [(now, *r.row(), r.stored_rows, r.status, r.error) for r in results], STORED_REPORT_SCHEMA).coalesce(1))
+    return results
 
 
 def report_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
@@ -263,7 +299,7 @@ def _load_and_read(spark: SparkSession, source_dir: str, tables: tuple[str, ...]
     failed = [r for r in results if r.status == "failed"]
     if failed:
         raise RuntimeError(f"load of {failed[0].table_name} failed: {failed[0].error}")
-    return store.read(tables[-1])
+    return store.read(tables[-1]).select(*SPECS[tables[-1]].source_columns)
 
 
 def load_matches_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -332,7 +368,9 @@ def refresh_champion_patch_stats(store: Store, matches: DataFrame, player_stats:
     """Rebuild the stored champion_patch_stats table (replaced, never appended)."""
     now = now or dt.datetime.now(dt.UTC).replace(tzinfo=None)
     spec = SPECS["champion_patch_stats"]
-    stats = champion_patch_stats(matches, player_stats, team_stats).withColumn("updated_at", _ntz(now))
+    # One row per champion and patch: numbering them in one task is cheap.
+    stats = (champion_patch_stats(matches, player_stats, team_stats).withColumn("updated_at", _ntz(now))
+             .withColumn("id", F.row_number().over(Window.orderBy("patch", "champion_id"))))
     types = dict(part.strip().split(" ", 1) for part in spec.columns.split(","))
     store.replace(spec.name, stats.select(*[(F.col(c) if c in stats.columns else F.lit(None)).cast(types[c]).alias(c)
                                             for c in spec.column_names]))
@@ -342,7 +380,7 @@ def refresh_champion_patch_stats(store: Store, matches: DataFrame, player_stats:
 def refresh_champion_patch_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = {n: read_raw(spark, source_dir, n) for n in ("matches", "player_stats", "team_stats")}
     stored = refresh_champion_patch_stats(new_store(spark), t["matches"], t["player_stats"], t["team_stats"])
-    return stored.drop("updated_at", "opgg_winrate", "opgg_pickrate", "opgg_banrate", "opgg_tier",
+    return stored.drop("id", "updated_at", "opgg_winrate", "opgg_pickrate", "opgg_banrate", "opgg_tier",
                        "opgg_updated_at")
 
 
@@ -372,13 +410,13 @@ def _stored_rows_sql(spec: TableSpec) -> str:
             keep = "(" + " OR ".join(f"{k} IS NULL" for k in spec.key) + ") OR rn_ = 1"
         body = (f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY _order) AS rn_ "
                 f"FROM ({body})) WHERE {keep}")
-    cols = [c for c in spec.column_names if c != "id"]
+    cols = [c for c in spec.source_columns if c != "id"]
     new_id = "row_number() OVER (ORDER BY _order) AS id, " if spec.new_ids else ""
     return f"SELECT {new_id}{', '.join(cols)}, _order FROM ({body})"
 
 
 def _load_sql(spec: TableSpec) -> str:
-    return f"SELECT {', '.join(spec.column_names)} FROM ({_stored_rows_sql(spec)})"
+    return f"SELECT {', '.join(spec.source_columns)} FROM ({_stored_rows_sql(spec)})"
 
 
 LOAD_MATCHES_SQL = _load_sql(SPECS["matches"])

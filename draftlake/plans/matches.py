@@ -40,8 +40,9 @@ def derive_patch(matches: DataFrame) -> DataFrame:
 def patch_dimension(matches: DataFrame, metadata: DataFrame | None = None) -> DataFrame:
     """One row per patch seen in games, with its numeric order and time span; release
     metadata (a frame keyed by ``patch``), when given, is joined on."""
-    g = derive_patch(matches).where(F.col("patch").isNotNull()).join(
-        games(matches).select("match_id", "game_creation"), "match_id")
+    g = games(matches).where(F.col("patch").isNotNull()).select(
+        "patch", patch_major("game_version").alias("major"), patch_minor("game_version").alias("minor"),
+        "game_creation")
     per = g.groupBy("patch", "major", "minor").agg(
         F.count("*").alias("games"), F.min("game_creation").alias("_first"),
         F.max("game_creation").alias("_last"))

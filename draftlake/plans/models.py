@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import uuid
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -17,10 +18,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlake.plans.draft import DRAFT_FEATURES_SQL, champion_vocabulary, draft_features, encode_drafts
+from draftlake.plans.draft import DRAFT_FEATURES_SQL, champion_rates, champion_vocabulary, draft_features, encode_drafts
 from draftlake.plans.games import games, participants
 from draftlake.plans.matches import HOLDOUT_CUTOFF_MS
-from draftlake.session import work_path
+from draftlake.session import checkpoint_root, work_path
 from draftlake.sources.raw import RawTables
 
 EPS = 1e-15
@@ -136,7 +137,11 @@ def promote_if_better(matches: DataFrame, player_stats: DataFrame, model_dir: st
                       cutoff_ms: int = HOLDOUT_CUTOFF_MS) -> DataFrame:
     """Compare the current model (the train share of team 100 wins) with the candidate
     (earlier-patch strengths, the current value where a strength is missing) on the
-    same holdout; the candidate replaces the current one only if strictly better."""
+    same holdout; the candidate replaces the current one only if strictly better.
+
+    A promoted model is saved in a folder of its own as the champions' rates and the share,
+    which ``score_with_promoted`` applies to new drafts. The run table names the folder, so
+    its latest promoted run is the current model."""
     spark = matches.sparkSession
     g = games(matches).where(F.col("labelled") & F.col("game_creation").isNotNull())
     share = g.where(F.col("game_creation") < cutoff_ms).agg(F.avg(F.col("team_100_win").cast("double"))).first()[0]
@@ -149,17 +154,33 @@ def promote_if_better(matches: DataFrame, player_stats: DataFrame, model_dir: st
     losses = scored.agg(F.avg(log_loss_col("current")).alias("c"), F.avg(log_loss_col("candidate")).alias("k"),
                         F.count("*").alias("n")).first()
     promoted = losses["k"] < losses["c"]
-    current_path = f"{model_dir}/current"
+    path = f"{model_dir}/strength-{uuid.uuid4().hex[:12]}" if promoted else None
     if promoted:
-        (spark.createDataFrame([("earlier_patch_strength", None)], "kind string, value double")
-         .write.mode("overwrite").parquet(current_path))
-    for name, loss in (("current", losses["c"]), ("candidate", losses["k"])):
+        champion_rates(matches, player_stats).withColumn("share", F.lit(share)).write.parquet(path)
+    for name, loss, won, saved in (("current", losses["c"], not promoted, None),
+                                   ("candidate", losses["k"], promoted, path)):
         _record_run(spark, f"{model_dir}/runs", name, None, losses["n"],
-                    {"log_loss": loss, "accuracy": None, "auc": None}, promoted, current_path)
+                    {"log_loss": loss, "accuracy": None, "auc": None}, won, saved)
     return spark.createDataFrame([(losses["c"], losses["k"], promoted)],
                                  "current_log_loss double, candidate_log_loss double, promoted boolean")
 
 
+def score_with_promoted(picks: DataFrame, model_dir: str) -> DataFrame:
+    """Team 100 win probability of new drafts (match_id, team_id, champion_id) by the model
+    promoted last: the sides' mean champion rates against each other, or the saved share of
+    wins where a side has no known champion."""
+    spark = picks.sparkSession
+    saved = (spark.read.parquet(f"{model_dir}/runs").where("promoted AND path IS NOT NULL")
+             .orderBy(F.col("run_at").desc()).first())
+    if saved is None:
+        raise ValueError(f"no promoted model in {model_dir}")
+    rates = spark.read.parquet(saved["path"])
+    share = rates.agg(F.max("share")).first()[0]
+    side = [F.avg(F.when(F.col("team_id") == t, F.col("rate"))) for t in (100, 200)]
+    return (picks.join(rates, "champion_id", "left").groupBy("match_id")
+            .agg(F.coalesce(side[0] / (side[0] + side[1]), F.lit(share)).alias("probability")))
+
+
 def compare_models(matches: DataFrame, player_stats: DataFrame, model_dir: str,
                    cutoff_ms: int = HOLDOUT_CUTOFF_MS) -> DataFrame:
     """Fit several classifier kinds on the same pick vectors; rank by holdout log loss."""
@@ -236,7 +257,8 @@ def evaluate_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def promote_if_better_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
-    return promote_if_better(t.matches, t.player_stats, work_path(spark, "models"))
+    # One folder for all runs, so that its run table grows and the promoted model is found again.
+    return promote_if_better(t.matches, t.player_stats, f"{checkpoint_root(spark)}/draftlake/promoted")
 
 
 def compare_models_job(spark: SparkSession, source_dir: str) -> DataFrame:

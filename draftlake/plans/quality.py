@@ -96,6 +96,15 @@ def quarantine_player_stats(player_stats: DataFrame, matches: DataFrame) -> tupl
     return valid, rejected
 
 
+def store_quarantined(store: Store, player_stats: DataFrame, matches: DataFrame) -> DataFrame:
+    """Keep the valid rows in ``_valid/player_stats``, ready to load, and the rejected ones with
+    their reasons in ``_rejected/player_stats``; return the latter."""
+    valid, rejected = quarantine_player_stats(player_stats, matches)
+    store.overwrite("_valid/player_stats", valid)
+    store.overwrite("_rejected/player_stats", rejected)
+    return store.read("_rejected/player_stats")
+
+
 def champion_name_conflicts(player_stats: DataFrame) -> DataFrame:
     """Champion ids stored under two or more distinct names, with the names sorted."""
     named = player_stats.where(F.col("champion_id").isNotNull() & F.col("champion_name").isNotNull())
@@ -237,8 +246,8 @@ def find_orphans_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_player_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = RawTables(spark, source_dir)
-    _, rejected = quarantine_player_stats(t.player_stats, t.matches)
-    return rejected.dropDuplicates(["id"]).select("id", "match_id", "reasons")
+    stored = store_quarantined(Store(spark, work_path(spark, "store")), t.player_stats, t.matches)
+    return stored.dropDuplicates(["id"]).select("id", "match_id", "reasons")
 
 
 def champion_name_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -299,10 +308,10 @@ def upsert_summoners_job(spark: SparkSession, source_dir: str) -> DataFrame:
     spec = SPECS["summoners"]
     store = Store(spark, work_path(spark, "store"))
     changes = RawTables(spark, source_dir).summoners
-    stored = store.read(spec.name).withColumn("row_seq", F.lit(None).cast("bigint"))
+    stored = store.read(spec.name).select(*spec.source_columns, F.lit(None).cast("bigint").alias("row_seq"))
     refreshed = refresh_latest(stored, changes, spec.key, ["last_updated_at", "row_seq"])
-    store.replace(spec.name, refreshed.select(*spec.column_names))
-    return store.read(spec.name)
+    store.replace(spec.name, refreshed.select(*spec.source_columns))
+    return store.read(spec.name).select(*spec.source_columns)
 
 
 # ---- reference SQL (DuckDB) ---------------------------------------------------------------

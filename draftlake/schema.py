@@ -30,11 +30,16 @@ class TableSpec:
     new_ids: bool = True              # stored rows receive new dense ids
     nullable_key: bool = False        # rows with a null key never conflict
     defaults: dict = field(default_factory=dict)
+    unsourced: tuple[str, ...] = ()   # columns the raw tables do not carry; a fuller source may
 
     @property
     def column_names(self) -> list[str]:
         return [part.strip().split(" ")[0] for part in self.columns.split(",")]
 
+    @property
+    def source_columns(self) -> list[str]:
+        return [c for c in self.column_names if c not in self.unsourced]
+
     @property
     def required_columns(self) -> list[str]:
         keys = () if self.nullable_key else self.key
@@ -79,6 +84,9 @@ PLAYER_COUNTERS = (
     "wards_killed", "vision_wards_bought", "enemy_champion_immobilizations",
 )
 
+PLAYER_RATES = ("damage_per_minute", "damage_taken_percentage", "gold_per_minute", "team_damage_percentage",
+                "kill_participation", "kda")
+
 PLAYER_STATS = TableSpec(
     "player_stats",
     "id bigint, match_id string, team_id int, position string, champion_id int, champion_name string, "
@@ -86,26 +94,29 @@ PLAYER_STATS = TableSpec(
     + ", ".join(f"{c} int" for c in PLAYER_COUNTERS)
     + ", first_blood_kill smallint, first_tower_kill smallint, turret_kills int, inhibitor_kills int, "
     "largest_killing_spree int, largest_multi_kill int, killing_sprees int, double_kills int, "
-    "triple_kills int, quadra_kills int, penta_kills int, lane_minions_first_10_min int, "
+    "triple_kills int, quadra_kills int, penta_kills int, "
+    + ", ".join(f"{c} float" for c in PLAYER_RATES) + ", lane_minions_first_10_min int, "
     "turret_plates_taken int, solo_kills int, puuid string, riot_id_name string, "
     "riot_id_tagline string, summoner_1_name string, summoner_2_name string",
     key=("match_id", "team_id", "position"), required=("champion_id",),
     parent=("match_id", "matches", "match_id"),
-    defaults={"enemy_champion_immobilizations": 0},
+    defaults={"enemy_champion_immobilizations": 0}, unsourced=PLAYER_RATES,
 )
 
 MATCH_TIMELINE = TableSpec(
     "match_timeline",
-    "id bigint, match_id string, minute int, " + _slots(),
+    "id bigint, match_id string, minute int, team_100_gold int, team_200_gold int, gold_diff int, " + _slots(),
     key=("match_id", "minute"), parent=("match_id", "matches", "match_id"),
+    unsourced=("team_100_gold", "team_200_gold", "gold_diff"),
 )
 
 MATCH_EVENTS = TableSpec(
     "match_events",
-    "id bigint, match_id string, event_type string, timestamp_ms int, killer_id int, victim_id int, "
+    "id bigint, match_id string, event_type string, timestamp_ms int, minute int, killer_id int, victim_id int, "
     "killer_team_id int, monster_type string, monster_subtype string, building_type string, "
     "lane_type string, tower_type string, team_id int",
     required=("match_id", "event_type", "timestamp_ms"), parent=("match_id", "matches", "match_id"),
+    unsourced=("minute",),
 )
 
 CHAMPION_MASTERY = TableSpec(
@@ -118,8 +129,11 @@ CHAMPION_MASTERY = TableSpec(
 SUMMONERS = TableSpec(
     "summoners",
     "puuid string, riot_id_name string, riot_id_tagline string, current_tier string, "
-    "current_rank string, current_lp int, last_updated_at timestamp_ntz",
-    key=("puuid",), order="row_seq", new_ids=False, defaults={"last_updated_at": NOW},
+    "current_rank string, current_lp int, total_games_tracked int, first_seen_at timestamp_ntz, "
+    "last_seen_at timestamp_ntz, last_updated_at timestamp_ntz",
+    key=("puuid",), order="row_seq", new_ids=False,
+    defaults={"total_games_tracked": 0, "first_seen_at": NOW, "last_seen_at": NOW, "last_updated_at": NOW},
+    unsourced=("total_games_tracked", "first_seen_at", "last_seen_at"),
 )
 
 SUMMONER_ELO_HISTORY = TableSpec(
@@ -157,29 +171,38 @@ CHAMPION_MATCHUPS = TableSpec(
     defaults=_PAIR_DEFAULTS,
 )
 
+PATCHES = TableSpec(
+    "patches",
+    "patch string, release_date date, data_dragon_version string, notes_url string, created_at timestamp_ntz",
+    key=("patch",), order="row_seq", new_ids=False, defaults={"created_at": NOW},
+)
+
 CHAMPION_PATCH_STATS = TableSpec(
     "champion_patch_stats",
-    "champion_id int, patch string, games_played int, wins int, bans int, winrate float, "
+    "id bigint, champion_id int, patch string, games_played int, wins int, bans int, winrate float, "
     "pickrate float, banrate float, top_games int, jungle_games int, mid_games int, adc_games int, "
     "support_games int, updated_at timestamp_ntz, opgg_winrate float, opgg_pickrate float, "
     "opgg_banrate float, opgg_tier string, opgg_updated_at timestamp_ntz",
-    key=("champion_id", "patch"), new_ids=False,
+    key=("champion_id", "patch"),
+    defaults={c: 0 for c in ("games_played", "wins", "bans", *(f"{r}_games" for r in ROLES))} | {"updated_at": NOW},
 )
 
 COLLECTION_STATS = TableSpec("collection_stats", "key string, value string", key=("key",),
-                             new_ids=False)
+                             order="row_seq", new_ids=False)
 
 SUMMONER_ROLE_STATS = TableSpec("summoner_role_stats",
-                                "puuid string, role string, games int, wins int",
-                                key=("puuid", "role"), new_ids=False)
+                                "id bigint, puuid string, role string, games int, wins int",
+                                key=("puuid", "role"), defaults={"games": 0, "wins": 0})
 
 # Raw source tables, parents before children: the order a full load runs in.
 LOAD_ORDER = (MATCHES, TEAM_STATS, PLAYER_STATS, MATCH_TIMELINE, MATCH_EVENTS, CHAMPION_MASTERY,
               SUMMONERS, SUMMONER_ELO_HISTORY, COLLECTION_PROGRESS, CHAMPION_SYNERGIES,
               CHAMPION_MATCHUPS)
 
-SPECS = {s.name: s for s in (*LOAD_ORDER, CHAMPION_PATCH_STATS, COLLECTION_STATS,
-                             SUMMONER_ROLE_STATS)}
+# Every table of the store.
+ALL_TABLES = (*LOAD_ORDER, PATCHES, CHAMPION_PATCH_STATS, COLLECTION_STATS, SUMMONER_ROLE_STATS)
+
+SPECS = {s.name: s for s in ALL_TABLES}
 
 RAW_TABLES = tuple(s.name for s in LOAD_ORDER) + ("match_payloads",)
 

@@ -43,9 +43,16 @@ class Store:
         try:
             self.spark.read.parquet(self.path(name))
             return True
-        except AnalysisException:
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
             return False
 
+    def create_missing(self, specs) -> None:
+        """Write an empty typed table for each spec that the store lacks; the others stay."""
+        for spec in specs:
+            self.empty(spec).write.mode("ignore").parquet(self.path(spec.name))
+
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 

@@ -6,15 +6,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftlake.session import work_path
 from draftlake.sources.raw import RawTables
-from draftlake.streaming.payloads import classify_lines, normalize_matches, parse_payloads
+from draftlake.sources.store import Store
+from draftlake.streaming.payloads import classify_lines, first_lines, parse_payloads, split_games
 
 NORMALIZED_COLUMNS = ("match_id", "participant_id", "team_id", "position", "puuid", "champion_id", "kills",
                       "deaths", "assists", "gold_earned")
 
 
-def normalized_participants(payloads: DataFrame) -> DataFrame:
-    return normalize_matches(payloads)["participants"].select(*NORMALIZED_COLUMNS)
+def store_normalized(payloads: DataFrame, store: Store) -> DataFrame:
+    """Write the match, team, participant, frame and event rows of the landed games, and the
+    invalid participant entries with their reasons, under ``landed/``; return the participants."""
+    lines = first_lines(parse_payloads(payloads)).persist()
+    for name, rows in split_games(lines).items():
+        store.overwrite(f"landed/{name}", rows)
+    lines.unpersist()
+    return store.read("landed/participants").select(*NORMALIZED_COLUMNS)
 
 
 def quarantine_payloads(payloads: DataFrame, matches: DataFrame) -> DataFrame:
@@ -23,7 +31,7 @@ def quarantine_payloads(payloads: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def normalize_matches_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return normalized_participants(RawTables(spark, source_dir).match_payloads)
+    return store_normalized(RawTables(spark, source_dir).match_payloads, Store(spark, work_path(spark, "store")))
 
 
 def quarantine_payloads_job(spark: SparkSession, source_dir: str) -> DataFrame:

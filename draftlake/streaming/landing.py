@@ -11,7 +11,8 @@ Outputs under the output root: ``lines`` (every line with its reason, if any),
 ``new_games``, ``matches``, ``team_stats``, ``player_stats`` (valid participant
 entries), ``participant_entries`` (all entries), ``rejected_participants``,
 ``match_timeline``, ``match_events``, ``collection_progress`` and, when rates are
-given, ``scores``.
+given, ``scores``. Rows for the typed tables obey their rules: one that lacks a required
+column goes to ``rejected_<table>`` with its reasons, and the first entry of a key is kept.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftlake.operators.keyed import anti_join_keys, first_per_key
+from draftlake.operators.validate import null_rules, split_valid, with_reasons
 from draftlake.schema import SPECS
 from draftlake.streaming.payloads import (
     PAYLOAD_SCHEMA,
@@ -63,36 +66,50 @@ class LandingBatchWriter:
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.out_root}/{name}/batch_id={batch_id}")
 
+    def _others(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
+        """What other batches have written of one output."""
+        written = read_output(spark, self.out_root, name)
+        return None if written is None else written.where(F.col("batch_id") != batch_id)
+
+    def _write_table(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        """Write rows of a typed table under its rules, with ids above those of other batches."""
+        spec = SPECS[name]
+        valid, rejected = split_valid(with_reasons(rows, null_rules(spec.required_columns)))
+        self._write(rejected, f"rejected_{name}", batch_id)
+        if spec.key and "entry_no" in rows.columns:
+            valid = first_per_key(valid, spec.key, ["entry_no"])
+        if spec.new_ids:
+            others = self._others(rows.sparkSession, name, batch_id)
+            top = (others.agg(F.max("id")).first()[0] if others is not None else None) or 0
+            valid = valid.withColumn("id", F.monotonically_increasing_id() + F.lit(top + 1))
+        self._write(_as_table(valid, name), name, batch_id)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = parse_payloads(batch).persist()
-        landed = read_output(spark, self.out_root, "new_games")
-        if landed is not None:
-            landed = landed.where(F.col("batch_id") != batch_id)
+        landed = self._others(spark, "new_games", batch_id)
         lines = classify_lines(parsed, self.stored_ids, landed).persist()
         self._write(lines.select("payload_id", "file_name", "received_at", "match_id", "reason",
                                  F.col("reason").isNull().alias("is_new")), "lines", batch_id)
         new = lines.where(F.col("reason").isNull())
         self._write(new.select("match_id", "payload_id", "received_at"), "new_games", batch_id)
-        self._write(_as_table(game_rows(new), "matches"), "matches", batch_id)
-        teams = team_entries(new).withColumn("id", F.col("payload_id") * 10 + F.col("entry_no"))
-        self._write(_as_table(teams, "team_stats"), "team_stats", batch_id)
+        self._write_table(game_rows(new), "matches", batch_id)
+        self._write_table(team_entries(new), "team_stats", batch_id)
         entries = participant_entries(new).persist()
         self._write(entries, "participant_entries", batch_id)
-        valid = entries.where(F.size("invalid") == 0).withColumns({
-            "id": F.col("payload_id") * 100 + F.col("entry_no")})
-        self._write(_as_table(valid, "player_stats"), "player_stats", batch_id)
+        valid = entries.where(F.size("invalid") == 0)
+        self._write_table(valid, "player_stats", batch_id)
         self._write(entries.where(F.size("invalid") > 0).select("payload_id", "match_id", "entry_no",
                                                                 F.col("invalid").alias("reasons")),
                     "rejected_participants", batch_id)
-        frames = frame_entries(new).withColumn("id", F.col("payload_id") * 1000 + F.col("minute"))
-        self._write(_as_table(frames, "match_timeline"), "match_timeline", batch_id)
-        events = event_entries(new).withColumn("id", F.col("payload_id") * 10000 + F.col("entry_no"))
-        self._write(_as_table(events, "match_events"), "match_events", batch_id)
+        self._write_table(frame_entries(new), "match_timeline", batch_id)
+        self._write_table(event_entries(new), "match_events", batch_id)
         players = (valid.where(F.col("puuid").isNotNull())
-                   .groupBy("puuid").agg(F.min("received_at").alias("processed_at"),
-                                         F.min("id").alias("id")))
-        self._write(_as_table(players, "collection_progress"), "collection_progress", batch_id)
+                   .groupBy("puuid").agg(F.min("received_at").alias("processed_at")))
+        recorded = self._others(spark, "collection_progress", batch_id)
+        if recorded is not None:
+            players = anti_join_keys(players, recorded, ["puuid"])
+        self._write_table(players, "collection_progress", batch_id)
         if self.rates is not None:
             self._write(score_entries(entries, self.rates), "scores", batch_id)
         entries.unpersist()

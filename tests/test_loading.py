@@ -26,7 +26,7 @@ def test_stored_rows_match_reference_sql(loaded, duck001, table):
     spec = SPECS[table]
     want = duck001.sql(getattr(L, f"LOAD_{table.upper()}_SQL")).df()
     key = ["id"] if spec.new_ids else list(spec.key)
-    assert_same_rows(store.read(table), want, key)
+    assert_same_rows(store.read(table).select(*want.columns), want, key)
 
 
 def test_report_balances_and_matches_sql(spark, loaded, duck001):
