@@ -6,8 +6,8 @@
   champion and a canonical role, one per (match, team, role), lowest source id;
 * team rows: ``team_stats`` rows of those games, one per (match, team), lowest id.
 
-All three are shuffled on their keys once; ``match_id`` spreads evenly, and the
-first-per-key step trims repeated keys before the shuffle.
+Each is shuffled on its own key, participants and team rows then once more on ``match_id``
+to meet their games; the first-per-key step trims repeated keys before the first shuffle.
 """
 
 from __future__ import annotations

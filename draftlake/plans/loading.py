@@ -31,7 +31,12 @@ from draftlake.operators.checkpoints import materialize
 from draftlake.operators.ids import assign_dense_ids_counted
 from draftlake.operators.keyed import anti_join_keys, first_per_key, first_per_key_nulls_distinct
 from draftlake.operators.validate import REASONS, null_rules, with_parent_flag, with_reasons
-from draftlake.plans.champions import CHAMPION_PATCH_STATS_SQL, champion_patch_stats
+from draftlake.plans.champions import (
+    CHAMPION_PATCH_STATS_SQL,
+    beside_external_rates,
+    champion_patch_stats,
+    external_champion_rates,
+)
 from draftlake.schema import LOAD_ORDER, NOW, SPECS, TableSpec
 from draftlake.session import work_path
 from draftlake.sources.raw import read_raw
@@ -364,13 +369,20 @@ def export_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_champion_patch_stats(store: Store, matches: DataFrame, player_stats: DataFrame,
-                                 team_stats: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """Rebuild the stored champion_patch_stats table (replaced, never appended)."""
+                                 team_stats: DataFrame, now: dt.datetime | None = None,
+                                 external: DataFrame | None = None) -> DataFrame:
+    """Rebuild the stored champion_patch_stats table (replaced, never appended). Third-party
+    rates (``external_champion_rates``) fill its win rate column of that kind."""
     now = now or dt.datetime.now(dt.UTC).replace(tzinfo=None)
     spec = SPECS["champion_patch_stats"]
+    region, tier = (SPECS["champion_matchups"].defaults[c] for c in ("region", "tier"))
     # One row per champion and patch: numbering them in one task is cheap.
     stats = (champion_patch_stats(matches, player_stats, team_stats).withColumn("updated_at", _ntz(now))
              .withColumn("id", F.row_number().over(Window.orderBy("patch", "champion_id"))))
+    if external is not None:
+        theirs = external.where((F.col("ext_region") == region) & (F.col("ext_tier") == tier))
+        stats = stats.join(theirs.select("champion_id", "patch", F.col("ext_winrate").alias("opgg_winrate")),
+                           ["champion_id", "patch"], "left")
     types = dict(part.strip().split(" ", 1) for part in spec.columns.split(","))
     store.replace(spec.name, stats.select(*[(F.col(c) if c in stats.columns else F.lit(None)).cast(types[c]).alias(c)
                                             for c in spec.column_names]))
@@ -384,6 +396,14 @@ def refresh_champion_patch_stats_job(spark: SparkSession, source_dir: str) -> Da
                        "opgg_updated_at")
 
 
+def merge_external_champion_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = {n: read_raw(spark, source_dir, n) for n in ("matches", "player_stats", "team_stats", "champion_matchups")}
+    external = external_champion_rates(t["champion_matchups"])
+    stored = refresh_champion_patch_stats(new_store(spark), t["matches"], t["player_stats"], t["team_stats"],
+                                          external=external)
+    return beside_external_rates(stored, external)
+
+
 def count_stored_matches_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load matches, register every stored table for SQL and count the stored matches."""
     store = new_store(spark)
@@ -456,6 +476,20 @@ RECONCILE_COUNTS_SQL = "\nUNION ALL\n".join(
 
 REFRESH_CHAMPION_PATCH_STATS_SQL = CHAMPION_PATCH_STATS_SQL
 
+MERGE_EXTERNAL_CHAMPION_STATS_SQL = "WITH ours AS (" + CHAMPION_PATCH_STATS_SQL.strip() + """),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (
+      PARTITION BY champion_id, enemy_champion_id, role, patch, region, tier
+      ORDER BY updated_at DESC NULLS LAST, id DESC) AS rn
+    FROM champion_matchups WHERE patch IS NOT NULL AND games_played IS NOT NULL AND wins IS NOT NULL) WHERE rn = 1),
+theirs AS (SELECT champion_id, patch, region AS ext_region, tier AS ext_tier,
+             CAST(sum(games_played) AS BIGINT) AS ext_games_played, CAST(sum(wins) AS BIGINT) AS ext_wins
+           FROM latest GROUP BY ALL)
+SELECT champion_id, patch, ext_region, ext_tier, games_played, wins / nullif(games_played, 0) AS winrate,
+  ext_games_played, ext_wins, ext_wins / nullif(ext_games_played, 0) AS ext_winrate,
+  wins / nullif(games_played, 0) - ext_wins / nullif(ext_games_played, 0) AS winrate_gap
+FROM ours FULL JOIN theirs USING (champion_id, patch)
+"""
+
 EXPORT_SNAPSHOT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{s.name}' AS table_name, count(*) AS row_count, "
     f"(SELECT CAST(count(*) AS INTEGER) FROM (DESCRIBE {s.name})) AS column_count FROM {s.name}"

@@ -106,6 +106,12 @@ def test_reconcile_and_count(spark, sf001, duck001):
     assert got == duck001.sql(L.COUNT_STORED_MATCHES_SQL).fetchall()[0][0]
 
 
+def test_external_rates_match_reference_sql(spark, sf001, duck001):
+    assert_same_rows(L.merge_external_champion_stats_job(spark, sf001),
+                     duck001.sql(L.MERGE_EXTERNAL_CHAMPION_STATS_SQL).df(),
+                     ["champion_id", "patch", "ext_region", "ext_tier"])
+
+
 def test_hot_key_holding_a_third_of_rows_loads_once(spark):
     store = L.new_store(spark)
     L.load_table(spark.createDataFrame([(f"M{i}", i) for i in range(201)], "match_id string, row_seq long"),
