@@ -9,16 +9,24 @@ from __future__ import annotations
 import numpy as np
 
 PLACES = 16
-WINDOW = 48
+#: Steps that are scored together, and sequences that run side by side: they fit a core's cache.
+WINDOW, BESIDE = 16, 512
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """In place."""
+    np.tanh(np.multiply(x, 0.5, out=x), out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(-1, keepdims=True))
+def _softmax(x: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each column: the log-probability of its target, and the exponentials with their sum. Changes ``x``."""
+    x -= x.max(0)
+    chosen = x[target, np.arange(len(target))]
+    total = np.exp(x, out=x).sum(0)
+    return chosen - np.log(total), x, total
 
 
 class GRU:
@@ -34,102 +42,129 @@ class GRU:
 
     def _step(self, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
         n = self.hidden
-        gates = _sigmoid(x[:, :2 * n] + h @ self.parts["gates"])
-        keep, reset = gates[:, :n], gates[:, n:]
-        new = np.tanh(x[:, 2 * n:] + (reset * h) @ self.parts["new"])
-        return new + keep * (h - new), keep, reset, new
+        gates = h @ self.parts["gates"]
+        gates += x[:, :2 * n]
+        keep, reset = (gates := _sigmoid(gates))[:, :n], gates[:, n:]
+        new = (reset * h) @ self.parts["new"]
+        new += x[:, 2 * n:]
+        np.tanh(new, out=new)
+        out = h - new
+        out *= keep
+        out += new
+        return out, keep, reset, new
 
     def _outputs(self, states: np.ndarray, target: np.ndarray, learn: bool = False):
-        """Log-probabilities of the targets; with ``learn`` also the gradients of their sum."""
-        states = np.concatenate([states, np.ones((len(states), 1), np.float32)], axis=1)
-        group, place, every = target // PLACES, target % PLACES, np.arange(len(target))
-        by_group = _log_softmax(states @ self.parts["group"])
-        logs, back, slope = by_group[every, group], None, {}
-        if learn:
-            off = -np.exp(by_group)
-            off[every, group] += 1
-            slope = {"group": states.T @ off, "place": np.zeros_like(self.parts["place"])}
-            back = off @ self.parts["group"].T
+        """Log-probabilities of the targets; with ``learn`` also the gradients of their sum.
+
+        The last column of ``states`` is 1. Rows are sorted by group, so each group is one product."""
+        group, place, every = (target // PLACES).astype(np.uint16), target % PLACES, np.arange(len(target))
         order = np.argsort(group, kind="stable")
-        for own in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []:
-            g = group[own[0]]
-            by_place = _log_softmax(states[own] @ self.parts["place"][g])
-            logs[own] += by_place[np.arange(len(own)), place[own]]
-            if learn:
-                off = -np.exp(by_place)
-                off[np.arange(len(own)), place[own]] += 1
-                slope["place"][g] = states[own].T @ off
-                back[own] += off @ self.parts["place"][g].T
+        states, group, place = states.take(order, 0), group[order], place[order]
+        ends = np.searchsorted(group, np.arange(len(self.parts["place"]) + 1, dtype=np.uint16)).tolist()
+        spans = [(g, a, b) for g, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+        by_place = np.empty((PLACES, len(target)), np.float32)
+        for g, a, b in spans:
+            by_place[:, a:b] = self.parts["place"][g].T @ states[a:b].T
+        of_group, by_group, groups = _softmax(self.parts["group"].T @ states.T, group)
+        of_place, by_place, places = _softmax(by_place, place)
+        logs = np.empty(len(target), np.float32)
+        logs[order] = of_group + of_place
+        if not learn:
+            return logs, None, {}
+        by_group /= -groups
+        by_group[group, every] += 1
+        by_place /= -places
+        by_place[place, every] += 1
+        slope = {"group": (by_group @ states).T, "place": np.zeros_like(self.parts["place"])}
+        sorted_back = by_group.T @ self.parts["group"].T
+        for g, a, b in spans:
+            slope["place"][g] = (by_place[:, a:b] @ states[a:b]).T
+            sorted_back[a:b] += by_place[:, a:b].T @ self.parts["place"][g].T
+        back = np.empty_like(sorted_back)
+        back[order] = sorted_back
         return logs, back, slope
 
-    def fit(self, stream: np.ndarray, epochs: int = 3, streams: int = 64, steps: int = 16, rate: float = 0.01) -> None:
-        """Learns to predict each number of ``stream`` from those before it (Adam)."""
-        length = (len(stream) - 1) // streams
+    def fit(self, stream: np.ndarray, epochs: int = 3, streams: int = 64, steps: int = 16, rate: float = 0.01,
+            last_rate: float = 0.0) -> None:
+        """Learns to predict each number of ``stream`` from those before it (Adam).
+
+        The stream is cut into ``streams`` parts that are read side by side. The pace falls evenly
+        from ``rate`` to ``last_rate``."""
+        streams = max(1, min(streams, len(stream) - 1))
+        length = -(-(len(stream) - 1) // streams)
         if length < 1:
             return
-        before = stream[:-1][:streams * length].reshape(streams, length)
-        after = stream[1:][:streams * length].reshape(streams, length)
+        starts = np.linspace(0, len(stream) - 1 - length, streams).astype(np.int64)  # the parts cover all
         mean, square = ({k: np.zeros_like(v) for k, v in self.parts.items()} for _ in range(2))
         t = 0
         windows = range(0, length, steps)
         for _ in range(epochs):
             h = np.zeros((streams, self.hidden), np.float32)
             for at in windows:
-                h, slope = self._gradient(before[:, at:at + steps], after[:, at:at + steps], h)
+                window = stream[starts[:, None] + np.arange(at, min(at + steps, length) + 1)]
+                h, slope = self._gradient(window[:, :-1], window[:, 1:], h)
                 t += 1
-                pace = rate * (1 - t / (epochs * len(windows) + 1))
+                pace = rate + (last_rate - rate) * t / (epochs * len(windows) + 1)
                 for k, g in slope.items():
-                    g = np.clip(g / before[:, at:at + steps].size, -1, 1)
+                    g = np.clip(g / window[:, 1:].size, -1, 1)
                     mean[k] += 0.1 * (g - mean[k])
                     square[k] += 0.01 * (g * g - square[k])
                     self.parts[k] += pace * (mean[k] / (1 - 0.9 ** t)) / (np.sqrt(square[k] / (1 - 0.99 ** t)) + 1e-7)
 
     def _gradient(self, before: np.ndarray, after: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, dict]:
         """One window of backpropagation: the state after it, and the gradients."""
-        n, trace = self.hidden, []
-        for t in range(before.shape[1]):
-            out, keep, reset, new = self._step(self.parts["input"][before[:, t]], h)
+        n, (streams, steps), trace = self.hidden, before.shape, []
+        states = np.ones((steps, streams, n + 1), np.float32)
+        for t in range(steps):
+            out, keep, reset, new = self._step(self.parts["input"].take(before[:, t], 0), h)
             trace.append((h, keep, reset, new))
-            h = out
-        states = np.stack([*(x[0] for x in trace[1:]), h])
-        _, back, slope = self._outputs(states.reshape(-1, n), after.T.ravel(), learn=True)
-        back = back[:, :n].reshape(states.shape)
-        slope |= {k: np.zeros_like(self.parts[k]) for k in ("input", "gates", "new")}
-        later = np.zeros_like(h)
-        for t in reversed(range(before.shape[1])):
+            states[t, :, :n] = h = out
+        _, back, slope = self._outputs(states.reshape(-1, n + 1), after.T.ravel(), learn=True)
+        back = back.reshape(states.shape)[:, :, :n]
+        later, inner = np.zeros_like(h), np.empty((steps, streams, 3 * n), np.float32)  # inner: slopes before the gates' functions
+        mixed = np.empty((steps, streams, n), np.float32)
+        for t in reversed(range(steps)):
             old, keep, reset, new = trace[t]
-            d = back[t] + later
-            d_new = d * (1 - keep) * (1 - new * new)
+            d, own = back[t] + later, inner[t]
+            own[:, 2 * n:] = d_new = d * (1 - keep) * (1 - new * new)
             d_mixed = d_new @ self.parts["new"].T
-            d_gates = np.concatenate([d * (old - new) * keep * (1 - keep), d_mixed * old * reset * (1 - reset)], axis=1)
-            slope["new"] += (reset * old).T @ d_new
-            slope["gates"] += old.T @ d_gates
-            np.add.at(slope["input"], before[:, t], np.concatenate([d_gates, d_new], axis=1))
-            later = d * keep + d_mixed * reset + d_gates @ self.parts["gates"].T
+            own[:, :n] = d * (old - new) * keep * (1 - keep)
+            own[:, n:2 * n] = d_mixed * old * reset * (1 - reset)
+            mixed[t] = reset * old
+            later = d * keep + d_mixed * reset + own[:, :2 * n] @ self.parts["gates"].T
+        inner, old = inner.reshape(-1, 3 * n), np.concatenate([x[0] for x in trace])
+        slope |= {"new": mixed.reshape(-1, n).T @ inner[:, 2 * n:], "gates": old.T @ inner[:, :2 * n], "input": np.zeros_like(self.parts["input"])}
+        order = np.argsort(numbers := before.T.ravel().astype(np.uint16), kind="stable")
+        first = np.flatnonzero(np.diff(numbers[order], prepend=-1))
+        slope["input"][numbers[order[first]]] = np.add.reduceat(inner.take(order, 0), first, axis=0)
         return h, slope
 
     def log_likelihood(self, sequences: list[np.ndarray], first: int) -> np.ndarray:
         """The natural log-probability of each whole sequence, ``first`` standing before it.
 
-        Sequences run side by side, longest first, so those that have ended drop out."""
-        lengths = np.fromiter(map(len, sequences), np.int64, len(sequences))
-        order, total = np.argsort(-lengths, kind="stable"), np.zeros(len(sequences))
-        flat = np.concatenate([np.concatenate([[first], sequences[i]]) for i in order]).astype(np.int64) if len(order) else None
-        starts, lengths = np.cumsum(lengths[order] + 1) - lengths[order] - 1, lengths[order]
-        h = np.zeros((len(sequences), self.hidden), np.float32)
-        for at in range(0, int(lengths.max(initial=0)), WINDOW):
-            live = int(np.searchsorted(-lengths, -at))
-            h, where = h[:live], starts[:live] + at
+        Sequences of similar length run side by side, longest first, so those that have ended drop out."""
+        order, total = np.argsort([-len(s) for s in sequences], kind="stable"), np.zeros(len(sequences))
+        for at in range(0, len(order), BESIDE):
+            some = order[at:at + BESIDE]
+            total[some] = self._together([sequences[i] for i in some], first)
+        return total
+
+    def _together(self, sequences: list[np.ndarray], first: int) -> np.ndarray:
+        lengths, total, n = np.array([len(s) for s in sequences]), np.zeros(len(sequences)), self.hidden
+        flat = np.concatenate([x for s in sequences for x in ([first], s)]).astype(np.int64)
+        starts = np.cumsum(lengths + 1) - lengths - 1
+        h = np.zeros((len(sequences), n), np.float32)
+        for at in range(0, int(lengths[0]), WINDOW):
             steps = min(WINDOW, int(lengths[0]) - at)
-            going = np.searchsorted(-lengths, -(at + np.arange(steps)))
-            states, after = [], []
-            for t, n in enumerate(going.tolist()):
-                h[:n] = self._step(self.parts["input"][flat[where[:n] + t]], h[:n])[0]
-                states.append(h[:n].copy())
-                after.append(flat[where[:n] + t + 1])
-            logs, *_ = self._outputs(np.concatenate(states), np.concatenate(after))
-            owner = np.concatenate([np.arange(n) for n in going])
-            total[:live] += np.bincount(owner, weights=logs, minlength=live)
-        out = np.empty_like(total)
-        out[order] = total
-        return out
+            going = np.searchsorted(-lengths, -(at + np.arange(steps))).tolist()
+            states, after, done = np.ones((sum(going), n + 1), np.float32), [], 0
+            for t, live in enumerate(going):
+                where = starts[:live] + (at + t)
+                h = self._step(self.parts["input"].take(flat[where], 0), h[:live])[0]
+                states[done:done + live, :n] = h
+                after.append(flat[where + 1])
+                done += live
+            logs, *_ = self._outputs(states, np.concatenate(after))
+            owner = np.concatenate([np.arange(live) for live in going])
+            total[:going[0]] += np.bincount(owner, weights=logs, minlength=going[0])
+        return total

@@ -5,7 +5,10 @@ words share units by their ending. The probability of a word within its unit com
 count, so both scores need the counts of every word of the training documents. Frequent words
 are counted within each task; only the rare words of a document are shuffled, which keeps any
 one word from filling a task. A bounded sample decides which words are frequent and which
-unit they get, never what is counted."""
+unit they get, never what is counted.
+
+The network starts from that sample and then reads every training document to its end: in each
+round the tasks go through their share of the documents, and their weights are averaged."""
 
 from __future__ import annotations
 
@@ -17,16 +20,19 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftlake.llm.gru import GRU
-from draftlake.llm.texts import SLICE_ROWS, crc_bucket, per_text
+from draftlake.llm.texts import SLICE_ROWS, crc_bucket
 from draftlake.operators.checkpoints import materialize
 from draftlake.sources.raw import read_raw
 
-#: Sample that the recurrent model is trained on: documents, and characters of each.
-TRAINING_DOCS, TRAINING_CHARS = 3000, 8000
+#: Sample for the vocabulary and the network's first weights: documents, and characters of each.
+SAMPLE_DOCS, SAMPLE_CHARS = 3000, 8000
+#: Rounds in which the network reads all training documents, each of them once, and its first pace there.
+ROUNDS, RATE = 4, 0.004
 #: Words that tasks count themselves, words with a unit of their own, and shared units.
 FREQUENT_WORDS, OWN_UNITS, ENDING_UNITS = 60_000, 191, 64
 END = b""  # no word is empty, so this stands for the end of a text
@@ -43,7 +49,8 @@ def _ending_unit(word: bytes) -> int:
 
 @dataclass
 class Vocabulary:
-    """``numbers`` counts through the frequent words; ``units`` has the unit of each."""
+    """``numbers`` counts through the frequent words; rare ones have a number for each shared unit
+    after those. ``units`` has the unit of each number."""
 
     numbers: dict[bytes, int]
     units: np.ndarray
@@ -52,103 +59,135 @@ class Vocabulary:
     def of(cls, sample: list[list[bytes]]) -> Vocabulary:
         counts = Counter(w for words in sample for w in words) + Counter([END])
         frequent = sorted(counts, key=lambda w: (w != END, -counts[w], w))[:FREQUENT_WORDS]
-        return cls({w: i for i, w in enumerate(frequent)},
-                   np.array([i if i < OWN_UNITS else _ending_unit(w) for i, w in enumerate(frequent)], np.int16))
+        units = [i if i < OWN_UNITS else _ending_unit(w) for i, w in enumerate(frequent)]
+        return cls({w: i for i, w in enumerate(frequent)}, np.array([*units, *range(OWN_UNITS, OWN_UNITS + ENDING_UNITS)], np.uint8))
+
+    def number(self, words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+        """The number of each word, and the rare words."""
+        numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int32, len(words))
+        rare = list(compress(words, where := numbers < 0))
+        numbers[where] = [len(self.numbers) - OWN_UNITS + _ending_unit(w) for w in rare]
+        return numbers.astype(np.uint16), rare
 
-    def number(self, words: list[bytes]) -> np.ndarray:
-        """The number of each word, -1 for the rare ones."""
-        return np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int32, len(words))
 
-    def unit(self, words: list[bytes], numbers: np.ndarray) -> np.ndarray:
-        units, rare = self.units[numbers], numbers < 0
-        units[rare] = [_ending_unit(w) for w in compress(words, rare)]
-        return units
+TALLY_FIELDS = "word binary, unit int, doc_id long, n long, learned boolean, numbers binary"
+TALLY = pa.schema([("word", pa.binary()), ("unit", pa.int32()), ("doc_id", pa.int64()), ("n", pa.int64()), ("learned", pa.bool_()), ("numbers", pa.binary())])
 
 
-TALLY = pa.schema([("word", pa.binary()), ("unit", pa.int32()), ("doc_id", pa.int64()), ("n", pa.int64()), ("learned", pa.bool_())])
+def _rows(*columns: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, TALLY.types)], schema=TALLY)
 
 
 def _tally(vocabulary: Vocabulary, batches):
-    """The rare words of each document, and each task's own counts of the frequent words."""
-    frequent = np.zeros(len(vocabulary.numbers), np.int64)
+    """The numbers of each document's words, its rare words, and each task's own counts of the frequent words."""
+    frequent = np.zeros(len(vocabulary.units), np.int64)
     for batch in batches:
         for at in range(0, batch.num_rows, SLICE_ROWS):
-            words, ids, counts, learned = [], [], [], []
-            for doc, held_out, text in zip(*(c.to_pylist() for c in batch.slice(at, SLICE_ROWS).columns)):
-                own = words_of(text)
-                numbers = vocabulary.number(own)
+            words, ids, counts, learned, numbered = [], [], [], [], []
+            docs, held, texts = (c.to_pylist() for c in batch.slice(at, SLICE_ROWS).columns)
+            for doc, held_out, text in zip(docs, held, texts):
+                numbers, rare = vocabulary.number(words_of(text))
                 if not held_out:
-                    frequent += np.bincount(numbers[numbers >= 0], minlength=len(frequent))
-                rare = Counter(compress(own, numbers < 0))
+                    frequent += np.bincount(numbers, minlength=len(frequent))
+                numbered.append(numbers.tobytes())
+                rare = Counter(rare)
                 words += rare
                 counts += rare.values()
                 ids += [doc] * len(rare)
                 learned += [not held_out] * len(rare)
-            columns = [words, list(map(_ending_unit, words)), ids, counts, learned]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, TALLY.types)], schema=TALLY)
-    seen = np.flatnonzero(frequent)
-    names = list(vocabulary.numbers)
-    columns = [[names[i] for i in seen], vocabulary.units[seen], [None] * len(seen), frequent[seen], [True] * len(seen)]
-    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, TALLY.types)], schema=TALLY)
+            yield _rows(words, list(map(_ending_unit, words)), ids, counts, learned, [None] * len(words))
+            none = [None] * len(docs)
+            yield _rows(none, none, docs, none, [not h for h in held], numbered)
+    seen = np.flatnonzero(frequent[:len(vocabulary.numbers)])
+    names, none = list(vocabulary.numbers), [None] * len(seen)
+    yield _rows([names[i] for i in seen], vocabulary.units[seen], none, frequent[seen], [True] * len(seen), none)
+
+
+def _weights(network: GRU) -> np.ndarray:
+    return np.concatenate([p.ravel() for p in network.parts.values()]).astype(np.float64)
+
+
+def _read_round(network: GRU, units: np.ndarray, turn: int, batches):
+    """What a task's documents make of the weights, times the number of their words, and that number."""
+    read = [np.zeros(1, np.uint8)]
+    for batch in batches:
+        read += [units[np.frombuffer(x, np.uint16)] for x in batch.column(0).to_pylist()]
+    stream, pace = np.concatenate(read), RATE / ROUNDS
+    network.fit(stream, epochs=1, streams=min(128, 1 + len(stream) // 2000), rate=pace * (ROUNDS - turn), last_rate=pace * (ROUNDS - turn - 1))
+    n = len(stream) - 1
+    yield pa.RecordBatch.from_pydict({"sums": pa.array([np.append(_weights(network) * n, n).tobytes()], pa.binary())})
+
+
+def train_on_all(network: GRU, units: np.ndarray, numbered: DataFrame) -> None:
+    """Lets the network read all documents of ``numbered`` to their end."""
+    for turn in range(ROUNDS):
+        share = numbered.filter(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn).select("numbers")
+        sums = share.mapInArrow(partial(_read_round, network, units, turn), "sums binary").rdd.treeAggregate(
+            np.zeros(len(_weights(network)) + 1), lambda total, r: total + np.frombuffer(r["sums"]), np.add)
+        if not sums[-1]:
+            continue
+        at = 0
+        for k, part in network.parts.items():
+            network.parts[k] = (sums[at:at + part.size] / sums[-1]).reshape(part.shape).astype(np.float32)
+            at += part.size
+
+
+SCORES = "doc_id long, held_out boolean, n_tokens long, known long, base double, own double"
 
 
 @dataclass
 class Model:
-    """``plus_one``: log10(count + 1) of each frequent word; ``inside``: what a word's log10 count
-    is lowered by within its unit."""
+    """By number: ``plus_one`` is log10(count + 1) of each frequent word, 0 for rare ones; ``units``.
+    ``inside``: what a word's log10 count is lowered by within its unit."""
 
-    vocabulary: Vocabulary
+    units: np.ndarray
     network: GRU
     plus_one: np.ndarray
     inside: np.ndarray
 
-
-def _scores(model: Model):
-    def score(texts: list[str | None]):
-        lengths, known, base, own, units = [], [], [], [], []
-        for text in texts:
-            words = words_of(text)
-            numbers = model.vocabulary.number(words)
-            frequent = numbers[numbers >= 0]
-            counted = model.plus_one[frequent]
-            unit = model.vocabulary.unit(words, numbers)
-            lengths.append(len(words))
-            known.append(int((counted > 0).sum()))
-            base.append(float(counted.sum()))
-            own.append(float(counted[frequent >= OWN_UNITS].sum() - model.inside[unit].sum()))
-            units.append(unit)
-        likelihood = model.network.log_likelihood(units, 0) / np.log(10)
-        return lengths, known, base, likelihood + np.array(own)
-
-    return score
+    def score(self, batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 5000):
+                ids, learned, numbers = batch.slice(at, 5000).columns
+                numbers = [np.frombuffer(x, np.uint16) for x in numbers.to_pylist()]
+                lengths, flat = np.array([len(x) for x in numbers]), np.concatenate(numbers)
+                starts, counted, units = np.cumsum(lengths) - lengths, self.plus_one[flat], self.units[flat]
+                per_text = lambda x, starts=starts: np.add.reduceat(x, starts)  # every text has its end at least
+                own = per_text(np.where(flat >= OWN_UNITS, counted, 0) - self.inside[units])
+                own += self.network.log_likelihood(np.split(units, starts[1:]), 0) / np.log(10)
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pc.invert(learned), *map(pa.array, (lengths, per_text((counted > 0).astype(np.int64)), per_text(counted), own))],
+                    names=["doc_id", "held_out", "n_tokens", "known", "base", "own"])
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Two log10 probabilities of every text: ``base_score`` from add-one word counts over the
-    rows that are not held out, and ``score`` from the recurrent model.
+    rows that are not held out, and ``score`` from the recurrent model, which has read the same rows.
 
     A null or empty text is its end alone. Rows that share an id are taken as repeats of one
     document, count each, and get one score. Ids are whole numbers. An empty table gives an
     empty result. Columns other than the id, the text and those of ``held_out`` are not read."""
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), held_out.alias("held_out"), F.col(text_col).alias("text"))
-    share = min(1.0, TRAINING_DOCS / max(1, docs.count()))
+    share = min(1.0, SAMPLE_DOCS / max(1, docs.count()))
     sample = (rows.filter(~F.col("held_out") & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)))
-              .select("doc_id", F.substring("text", 1, TRAINING_CHARS).alias("text")).collect())
+              .select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect())
     sample = [words_of(r["text"]) for r in sorted(sample, key=lambda r: (r["doc_id"], r["text"] or ""))]
     vocabulary = Vocabulary.of(sample)
     network = GRU(OWN_UNITS + ENDING_UNITS)
-    network.fit(np.concatenate([[0], *(vocabulary.unit(w, vocabulary.number(w)) for w in sample)]).astype(np.int64))
+    network.fit(np.concatenate([[0], *(vocabulary.units[vocabulary.number(w)[0]] for w in sample)]).astype(np.uint8))
 
-    tally = rows.mapInArrow(partial(_tally, vocabulary), "word binary, unit int, doc_id long, n long, learned boolean")
+    tally = materialize(rows.mapInArrow(partial(_tally, vocabulary), TALLY_FIELDS), "words")
+    numbered = tally.filter("numbers is not null").select("doc_id", "learned", "numbers")
+    train_on_all(network, vocabulary.units, numbered.filter("learned"))
     word = Window.partitionBy("word")
-    counted = tally.select(
+    counted = tally.filter("word is not null").select(
         F.when(F.col("doc_id").isNull(), F.col("word")).alias("frequent"), "unit", "doc_id", "n",
         F.coalesce(F.sum(F.when(F.col("learned"), F.col("n"))).over(word), F.lit(0)).alias("count"),
         (F.row_number().over(word.orderBy("doc_id")) == 1).alias("first"))
     counted = materialize(counted, "word-counts")
     totals = counted.filter("first and count > 0").groupBy("unit").agg(F.sum("count").alias("tokens"), F.count("*").alias("words"))
     totals = totals.collect()  # one row per unit
-    plus_one, inside = np.zeros(len(vocabulary.numbers)), np.full(OWN_UNITS + ENDING_UNITS, 0.0)
+    plus_one, inside = np.zeros(len(vocabulary.units)), np.full(OWN_UNITS + ENDING_UNITS, 0.0)
     for r in counted.filter("first and frequent is not null").select("frequent", "count").toLocalIterator():
         plus_one[vocabulary.numbers[bytes(r["frequent"])]] = np.log10(r["count"] + 1)
     for r in totals:
@@ -158,8 +197,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
 
     rare = counted.filter("doc_id is not null").groupBy("doc_id").agg(
         F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("rare"), F.sum(F.when(F.col("count") > 0, F.col("n"))).alias("rare_known"))
-    scored = per_text(rows, partial(_scores, Model(vocabulary, network, plus_one, inside)),
-                      "n_tokens long, known long, base double, own double", slice_rows=5000, more=[F.col("held_out")])
+    scored = numbered.mapInArrow(Model(vocabulary.units, network, plus_one, inside).score, SCORES)
     repeats = F.count("*").over(Window.partitionBy("doc_id"))
     of_rare = lambda c: F.coalesce(F.col(c) / F.col("repeats"), F.lit(0.0))
     return scored.withColumn("repeats", repeats).join(rare, "doc_id", "left").select(

@@ -217,6 +217,15 @@ def test_likelihoods(docs, texts):
         assert math.isfinite(r["score"]) and r["score"] < 0
 
 
+def test_word_order_is_learned_to_the_end_of_long_texts(spark):
+    def score(tail):
+        rows = [(0, "ka ko " * 100), *((i, "ka ko ko ka " * 700 + tail) for i in range(1, 13))]
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+        return _by_id(text_likelihood.score_documents(docs, F.col("doc_id") == 0))[0]["score"]
+
+    assert score("ka ko " * 4000) > score("ka " * 4000 + "ko " * 4000) + 1  # equal counts, and equal first 8,000 characters
+
+
 def test_languages(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language_id.identify_languages_job(spark, sf001).join(docs, "doc_id").filter("held_out")
