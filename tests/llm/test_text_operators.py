@@ -163,6 +163,12 @@ def test_bin_completion_beats_best_fit():
     assert all(sum(p) <= 100 for p in found) and found.total() <= packing.best_fit(counts, 100).total()
 
 
+def test_bin_completion_searches_on_where_the_first_thousands_of_nodes_gain_nothing():
+    lengths = [104, 103, 101, 95, 94, 94, 93, 91, 90, 90, 89, 86, 86, 85, 84, 83, 83, 82, 75, 74, 69, 66,
+               65, 64, 62, 56, 55, 48, 47, 46, 46, 46, 45, 45, 44, 43, 40, 40, 39, 37, 37, 35, 34, 33]
+    assert packing.complete_bins(np.bincount(lengths, minlength=201), 200).total() == 15
+
+
 def test_conversations(spark):
     turns = [(1, 0, "user", "hi <|im_end|>"), (1, 1, "assistant", "a<\\|b"), (2, 1, "assistant", None), (2, None, None, "x\n"),
              (2, 1, "assistant", None), (3, 0, "us\ner<|", "")]  # made-up turns with the template's marks
