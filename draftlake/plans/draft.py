@@ -16,36 +16,38 @@ from draftlake.plans.games import (
     BAN_COLUMNS,
     GAMES_SQL,
     PARTICIPANTS_SQL,
+    SLOTS,
     TEAM_ROWS_SQL,
+    drafted_games,
     games,
     participants,
+    picks_per_game,
+    slot,
     team_rows,
     with_sql,
 )
-from draftlake.schema import ROLES, TEAMS
+from draftlake.schema import TEAMS
 from draftlake.session import work_path
 from draftlake.sources.raw import RawTables
 
-SLOTS = [(t, r) for t in TEAMS for r in ROLES]
-PICK_COLUMNS = [f"t{t}_{r}" for t, r in SLOTS]
+PICK_COLUMNS = [slot(t, r) for t, r in SLOTS]
 BAN_SLOT_COLUMNS = [f"b{t}_{i}" for t in TEAMS for i in range(1, 6)]
 PRIOR_WINS, PRIOR_GAMES = 10, 20   # smoothing: an unseen champion rates (0 + 10) / (0 + 20) = 0.5
+# Pick vectors are as wide as the vocabulary; a table with more champions than this is refused.
+MOST_CHAMPIONS = 10_000
 
 
 def draft_slots(matches: DataFrame, player_stats: DataFrame, team_stats: DataFrame) -> DataFrame:
     """One row per game with a column per pick slot and per ban slot (null when empty)."""
     g = games(matches)
-    picks = (participants(player_stats, g).groupBy("match_id")
-             .agg(*[F.max(F.when((F.col("team_id") == t) & (F.col("role") == r), F.col("champion_id")))
-                    .alias(f"t{t}_{r}") for t, r in SLOTS]))
+    picks = picks_per_game(player_stats)
     ban_aggs = []
     for t in TEAMS:
         for i, c in enumerate(BAN_COLUMNS, start=1):
             value = F.when((F.col("team_id") == t) & (F.col(c) > 0), F.col(c))
             ban_aggs.append(F.max(value).alias(f"b{t}_{i}"))
     bans = team_rows(team_stats, g, BAN_COLUMNS).groupBy("match_id").agg(*ban_aggs)
-    label = F.when(F.col("team_100_win").isin(0, 1), F.col("team_100_win").cast("int"))
-    return (g.select("match_id", "patch", "region", "game_creation", label.alias("label"))
+    return (g.select("match_id", "patch", "region", "game_creation", label_of().alias("label"))
             .join(picks, "match_id", "left").join(bans, "match_id", "left"))
 
 
@@ -105,42 +107,52 @@ def draft_features(matches: DataFrame, player_stats: DataFrame) -> DataFrame:
     """Per labelled game with a patch: each side's mean earlier-patch champion rate and
     their difference, with the label."""
     rates = earlier_patch_rates(champion_patch_records(matches, player_stats))
+    # One row per patch with all its champions' rates: a game's ten picks are looked up in it.
+    by_patch = rates.groupBy("patch").agg(F.map_from_entries(F.collect_list(F.struct("champion_id", "rate"))).alias("rates"))
     g = games(matches).where(F.col("labelled") & F.col("patch").isNotNull())
-    p = participants(player_stats, g, game_columns=["patch"]).join(rates, ["champion_id", "patch"])
-    sides = p.groupBy("match_id").agg(
-        F.avg(F.when(F.col("team_id") == 100, F.col("rate"))).alias("strength_100"),
-        F.avg(F.when(F.col("team_id") == 200, F.col("rate"))).alias("strength_200"))
-    return (g.select("match_id", "patch", F.col("team_100_win").cast("int").alias("label"))
-            .join(sides, "match_id", "left")
-            .select("match_id", "patch", "strength_100", "strength_200",
-                    (F.col("strength_100") - F.col("strength_200")).alias("strength_diff"), "label"))
+    drafted = drafted_games(player_stats, g, ["patch", "team_100_win"], how="left").join(by_patch, "patch", "left")
 
+    def strength(team):
+        picks = F.array_compact(F.array(*[F.col(slot(*s)) for s in SLOTS if s[0] == team]))
+        total = F.aggregate(picks, F.lit(0.0), lambda sum_, c: sum_ + F.try_element_at("rates", c))
+        return F.when(F.size(picks) > 0, total / F.size(picks))
 
-def champion_vocabulary(p: DataFrame) -> DataFrame:
-    """Distinct participant champion ids with their 0-based position in ascending order.
+    sides = drafted.select("match_id", "patch", F.col("team_100_win").cast("int").alias("label"),
+                           *[strength(t).alias(f"strength_{t}") for t in TEAMS])
+    return sides.select("match_id", "patch", "strength_100", "strength_200",
+                        (F.col("strength_100") - F.col("strength_200")).alias("strength_diff"), "label")
 
-    One row per champion: ordering them in a single task is cheap."""
-    ids = p.select("champion_id").distinct()
-    return ids.withColumn("idx", (F.row_number().over(Window.orderBy("champion_id")) - 1).cast("int"))
 
+def champion_vocabulary(player_stats: DataFrame, game_rows: DataFrame) -> list[int]:
+    """The distinct champions of the games' participants, ascending."""
+    ids = participants(player_stats, game_rows).select("champion_id").distinct()
+    found = sorted(r[0] for r in ids.limit(MOST_CHAMPIONS + 1).collect())
+    if len(found) > MOST_CHAMPIONS:
+        raise ValueError(f"more than {MOST_CHAMPIONS} champions: too many for pick vectors")
+    return found
 
-def encode_drafts(matches: DataFrame, player_stats: DataFrame, labelled_only: bool = False) -> tuple[DataFrame, int]:
-    """(games with a +1/-1/0 pick vector over the champion vocabulary, vocabulary size)."""
+
+def pick_vectors(drafted: DataFrame, vocabulary: list[int], counted: bool = False) -> DataFrame:
+    """``features``: per champion of the vocabulary +1 if team 100 picked it, -1 if team 200 did,
+    0 if neither or both did. ``counted`` adds up a champion's slots within a team instead."""
+    def picked(team, champion):
+        slots = [F.coalesce(F.col(slot(*s)) == champion, F.lit(False)).cast("double") for s in SLOTS if s[0] == team]
+        return sum(slots[1:], slots[0]) if counted else F.greatest(*slots)
+
+    champions = F.array(*[F.lit(c) for c in vocabulary]).cast("array<int>")
+    return drafted.withColumn("features", F.transform(champions, lambda c: picked(100, c) - picked(200, c)))
+
+
+def label_of() -> F.Column:
+    return F.when(F.col("team_100_win").isin(0, 1), F.col("team_100_win").cast("int"))
+
+
+def encode_drafts(matches: DataFrame, player_stats: DataFrame) -> DataFrame:
+    """Games with a participant, as pick vectors over all champions, with the label."""
     g = games(matches)
-    if labelled_only:
-        g = g.where(F.col("labelled"))
-    p = participants(player_stats, g)
-    vocab = champion_vocabulary(p)
-    size = vocab.count()
-    signed = (p.join(vocab, "champion_id")
-              .groupBy("match_id", "idx")
-              .agg(F.sum(F.when(F.col("team_id") == 100, 1.0).otherwise(-1.0)).alias("v")))
-    per_game = signed.groupBy("match_id").agg(F.map_from_entries(F.collect_list(F.struct("idx", "v"))).alias("m"))
-    features = F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                           lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(0.0)))
-    label = F.when(F.col("team_100_win").isin(0, 1), F.col("team_100_win").cast("int"))
-    out = per_game.join(g.select("match_id", "game_creation", label.alias("label")), "match_id")
-    return out.select("match_id", features.alias("features"), "label", "game_creation"), size
+    drafted = drafted_games(player_stats, g, ["team_100_win"])
+    return (pick_vectors(drafted, champion_vocabulary(player_stats, g))
+            .select("match_id", "features", label_of().alias("label")))
 
 
 # ---- jobs --------------------------------------------------------------------------------
@@ -162,8 +174,7 @@ def draft_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def encode_drafts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = RawTables(spark, source_dir)
-    encoded, _ = encode_drafts(t.matches, t.player_stats)
-    return encoded.drop("game_creation")
+    return encode_drafts(t.matches, t.player_stats)
 
 
 # ---- reference SQL (DuckDB) ---------------------------------------------------------------
@@ -211,7 +222,7 @@ FROM games g LEFT JOIN sides USING (match_id) WHERE g.labelled AND g.patch IS NO
 ENCODE_DRAFTS_SQL = with_sql(GAMES_SQL, PARTICIPANTS_SQL) + """,
 vocab AS (SELECT champion_id, row_number() OVER (ORDER BY champion_id) - 1 AS idx
           FROM (SELECT DISTINCT champion_id FROM participants)),
-signed AS (SELECT match_id, idx, sum(CASE WHEN team_id = 100 THEN 1.0 ELSE -1.0 END) AS v
+signed AS (SELECT match_id, idx, sum(DISTINCT CASE WHEN team_id = 100 THEN 1.0 ELSE -1.0 END) AS v
            FROM participants JOIN vocab USING (champion_id) GROUP BY 1, 2),
 drafted AS (SELECT DISTINCT match_id FROM participants)
 SELECT d.match_id, list(coalesce(s.v, 0.0) ORDER BY vocab.idx) AS features,

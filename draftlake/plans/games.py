@@ -8,6 +8,8 @@
 
 Each is shuffled on its own key, participants and team rows then once more on ``match_id``
 to meet their games; the first-per-key step trims repeated keys before the first shuffle.
+Jobs that look at whole games take ``drafted_games`` instead, one row per game with a column
+per slot: participants are combined per game before their only shuffle, on ``match_id``.
 """
 
 from __future__ import annotations
@@ -19,9 +21,12 @@ from pyspark.sql import functions as F
 
 from draftlake.functions import patch_of, role_of, team_won, tier_of
 from draftlake.operators.keyed import first_per_key
+from draftlake.schema import ROLES, TEAMS
 
 GAME_KEY = ("match_id",)
 PARTICIPANT_KEY = ("match_id", "team_id", "role")
+SLOTS = tuple((t, r) for t in TEAMS for r in ROLES)
+LAST_ID = (1 << 63) - 1
 
 
 def games(matches: DataFrame) -> DataFrame:
@@ -37,12 +42,16 @@ def games(matches: DataFrame) -> DataFrame:
                           if source in g.columns})
 
 
-def participant_rows(player_stats: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Deduplicated participant rows, before any game attributes are attached."""
-    rows = (player_stats
-            .where(F.col("team_id").isin(100, 200) & F.col("champion_id").isNotNull())
+def _drafted(player_stats: DataFrame) -> DataFrame:
+    return (player_stats
+            .where(F.col("team_id").isin(*TEAMS) & F.col("champion_id").isNotNull())
             .withColumn("role", role_of("position"))
             .where(F.col("role").isNotNull()))
+
+
+def participant_rows(player_stats: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Deduplicated participant rows, before any game attributes are attached."""
+    rows = _drafted(player_stats)
     keep = ["id", "match_id", "team_id", "role", "champion_id"]
     keep += [c for c in columns if c not in keep]
     return first_per_key(rows.select(*keep), PARTICIPANT_KEY, ["id"])
@@ -62,6 +71,29 @@ def participants(player_stats: DataFrame, game_rows: DataFrame, columns: Sequenc
     return out
 
 
+def slot(team: int, role: str, column: str = "champion_id") -> str:
+    """Name of a slot's column in ``drafted_games``: ``t100_top`` for its champion."""
+    return f"t{team}_{role}" if column == "champion_id" else f"t{team}_{role}_{column}"
+
+
+def picks_per_game(player_stats: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """One row per game with participants: each slot's champion, null if empty, and the further
+    ``columns`` of the same participant."""
+    rows = _drafted(player_stats)
+    lowest = []
+    for team, role in SLOTS:
+        order = F.when((F.col("team_id") == team) & (F.col("role") == role), F.coalesce("id", F.lit(LAST_ID)))
+        lowest += [F.min_by(c, order).alias(slot(team, role, c)) for c in ("champion_id", *columns)]
+    return rows.groupBy("match_id").agg(*lowest)
+
+
+def drafted_games(player_stats: DataFrame, game_rows: DataFrame, game_columns: Sequence[str] = (),
+                  columns: Sequence[str] = (), how: str = "inner") -> DataFrame:
+    """``game_rows`` with a column per slot; ``how='left'`` keeps games without participants."""
+    g = game_rows.select("match_id", *[c for c in game_columns if c != "match_id"])
+    return g.join(picks_per_game(player_stats, columns), "match_id", how)
+
+
 def team_rows(team_stats: DataFrame, game_rows: DataFrame, columns: Sequence[str] = (),
               game_columns: Sequence[str] = ()) -> DataFrame:
     """team_stats rows of ``game_rows``, teams 100 and 200, one per (match, team), lowest id."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftlake.functions import epoch_millis_to_timestamp, patch_major, patch_minor
-from draftlake.plans.games import GAMES_SQL, PARTICIPANTS_SQL, games, participant_rows, with_sql
+from draftlake.plans.games import GAMES_SQL, PARTICIPANTS_SQL, SLOTS, games, picks_per_game, slot, with_sql
 from draftlake.sources.raw import RawTables
 
 # 2025-06-01 and 2025-09-01 00:00 UTC in epoch milliseconds: the default selection window.
@@ -116,9 +116,9 @@ def split_by_time(matches: DataFrame, cutoff_ms: int = HOLDOUT_CUTOFF_MS) -> Dat
 def clean_matches(matches: DataFrame, player_stats: DataFrame, min_duration: int = 300) -> DataFrame:
     """Every game with its verdict: kept, or the first rule it fails."""
     g = games(matches)
-    slots = (participant_rows(player_stats).join(g.select("match_id"), "match_id", "left_semi")
-             .groupBy("match_id")
-             .agg(F.count("*").alias("slots"), F.count_distinct("champion_id").alias("champions")))
+    picks = F.array_compact(F.array(*[F.col(slot(*s)) for s in SLOTS]))
+    slots = picks_per_game(player_stats).select("match_id", F.size(picks).alias("slots"),
+                                                F.size(F.array_distinct(picks)).alias("champions"))
     rows = g.join(slots, "match_id", "left")
     ok = {
         "queue": F.col("queue_id") == 420,

@@ -18,8 +18,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlake.plans.draft import DRAFT_FEATURES_SQL, champion_rates, champion_vocabulary, draft_features, encode_drafts
-from draftlake.plans.games import games, participants
+from draftlake.plans.draft import (
+    DRAFT_FEATURES_SQL,
+    champion_rates,
+    champion_vocabulary,
+    draft_features,
+    label_of,
+    pick_vectors,
+)
+from draftlake.plans.games import drafted_games, games, participants
 from draftlake.plans.matches import HOLDOUT_CUTOFF_MS
 from draftlake.session import checkpoint_root, work_path
 from draftlake.sources.raw import RawTables
@@ -56,10 +63,15 @@ def metrics_frame(spark: SparkSession, m: dict) -> DataFrame:
     return spark.createDataFrame([(m["rows"], m["log_loss"], m["accuracy"], m["auc"])], METRICS_SCHEMA)
 
 
-def draft_vectors(matches: DataFrame, player_stats: DataFrame, labelled_only: bool = True):
-    encoded, size = encode_drafts(matches, player_stats, labelled_only)
-    return encoded.withColumn("vector", array_to_vector("features")).withColumn(
-        "label_d", F.col("label").cast("double")), size
+def draft_vectors(matches: DataFrame, player_stats: DataFrame, counted: bool = False) -> tuple[DataFrame, list[int]]:
+    """(every labelled game with its pick vector, the champions in vector order). A game without
+    participants has a vector of zeros."""
+    g = games(matches).where(F.col("labelled"))
+    vocabulary = champion_vocabulary(player_stats, g)
+    drafted = drafted_games(player_stats, g, ["game_creation", "team_100_win"], how="left")
+    vectors = pick_vectors(drafted, vocabulary, counted).withColumn("label", label_of())
+    return vectors.select("match_id", "game_creation", "label", F.col("label").cast("double").alias("label_d"),
+                          array_to_vector("features").alias("vector")), vocabulary
 
 
 def time_split(vectors: DataFrame, cutoff_ms: int = HOLDOUT_CUTOFF_MS):
@@ -137,7 +149,8 @@ def promote_if_better(matches: DataFrame, player_stats: DataFrame, model_dir: st
                       cutoff_ms: int = HOLDOUT_CUTOFF_MS) -> DataFrame:
     """Compare the current model (the train share of team 100 wins) with the candidate
     (earlier-patch strengths, the current value where a strength is missing) on the
-    same holdout; the candidate replaces the current one only if strictly better.
+    same holdout; the candidate replaces the current one only if strictly better, and never
+    without a holdout.
 
     A promoted model is saved in a folder of its own as the champions' rates and the share,
     which ``score_with_promoted`` applies to new drafts. The run table names the folder, so
@@ -153,7 +166,8 @@ def promote_if_better(matches: DataFrame, player_stats: DataFrame, model_dir: st
               .withColumn("candidate", F.coalesce("candidate", "current")))
     losses = scored.agg(F.avg(log_loss_col("current")).alias("c"), F.avg(log_loss_col("candidate")).alias("k"),
                         F.count("*").alias("n")).first()
-    promoted = losses["k"] < losses["c"]
+    # Without a game to compare on, or without one before the cutoff, both losses are null.
+    promoted = losses["k"] is not None and losses["c"] is not None and losses["k"] < losses["c"]
     path = f"{model_dir}/strength-{uuid.uuid4().hex[:12]}" if promoted else None
     if promoted:
         champion_rates(matches, player_stats).withColumn("share", F.lit(share)).write.parquet(path)
@@ -214,13 +228,10 @@ def champion_strength_ratings(matches: DataFrame, player_stats: DataFrame) -> Da
     """One rating per champion: the team rating difference explains outcomes through a
     logistic link; ridge penalty 0.5 * sum of squared ratings on the summed log loss."""
     spark = matches.sparkSession
-    g = games(matches).where(F.col("labelled"))
-    p = participants(player_stats, g)
-    vocab = champion_vocabulary(p)
-    vectors, size = draft_vectors(matches, player_stats)
+    vectors, vocabulary = draft_vectors(matches, player_stats, counted=True)
     vectors = vectors.select("vector", "label_d").cache()
     n = vectors.count()
-    if n == 0:
+    if not vocabulary:
         vectors.unpersist()
         return spark.createDataFrame([], "champion_id int, games bigint, rating double")
     # Summed loss + 0.5 |r|^2 equals n * (mean loss + (1 / n) / 2 * |r|^2).
@@ -228,10 +239,11 @@ def champion_strength_ratings(matches: DataFrame, player_stats: DataFrame) -> Da
                             standardization=False, fitIntercept=False, maxIter=2000, tol=1e-12)
     model = lr.fit(vectors)
     vectors.unpersist()
-    weights = spark.createDataFrame([(i, float(w)) for i, w in enumerate(model.coefficients.toArray())],
-                                    "idx int, rating double")
-    games_per = p.groupBy("champion_id").agg(F.count("*").alias("games"))
-    return vocab.join(weights, "idx").join(games_per, "champion_id").select("champion_id", "games", "rating")
+    ratings = spark.createDataFrame(list(zip(vocabulary, map(float, model.coefficients.toArray()))),
+                                    "champion_id int, rating double")
+    games_per = (participants(player_stats, games(matches).where(F.col("labelled")))
+                 .groupBy("champion_id").agg(F.count("*").alias("games")))
+    return games_per.join(ratings, "champion_id").select("champion_id", "games", "rating")
 
 
 # ---- jobs --------------------------------------------------------------------------------
