@@ -384,7 +384,7 @@ def refresh_champion_patch_stats(store: Store, matches: DataFrame, player_stats:
         stats = stats.join(theirs.select("champion_id", "patch", F.col("ext_winrate").alias("opgg_winrate")),
                            ["champion_id", "patch"], "left")
     types = dict(part.strip().split(" ", 1) for part in spec.columns.split(","))
-    store.replace(spec.name, stats.select(*[(F.col(c) if c in stats.columns else F.lit(None)).cast(types[c]).alias(c)
+    store.overwrite(spec.name, stats.select(*[(F.col(c) if c in stats.columns else F.lit(None)).cast(types[c]).alias(c)
                                             for c in spec.column_names]))
     return store.read(spec.name)
 

@@ -273,7 +273,7 @@ def collection_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the stored collection_stats table from the raw tables and return it."""
     t = RawTables(spark, source_dir)
     store = Store(spark, work_path(spark, "store"))
-    store.replace("collection_stats", collection_stats(t.matches, t.player_stats, t.collection_progress))
+    store.overwrite("collection_stats", collection_stats(t.matches, t.player_stats, t.collection_progress))
     return store.read("collection_stats")
 
 
@@ -299,7 +299,7 @@ def upsert_mastery_job(spark: SparkSession, source_dir: str) -> DataFrame:
     store = Store(spark, work_path(spark, "store"))
     changes = RawTables(spark, source_dir).champion_mastery
     version = ["updated_at", "champion_points", "id"]
-    store.replace(spec.name, refresh_latest(store.read(spec.name), changes, spec.key, version))
+    store.overwrite(spec.name, refresh_latest(store.read(spec.name), changes, spec.key, version))
     return store.read(spec.name)
 
 
@@ -310,7 +310,7 @@ def upsert_summoners_job(spark: SparkSession, source_dir: str) -> DataFrame:
     changes = RawTables(spark, source_dir).summoners
     stored = store.read(spec.name).select(*spec.source_columns, F.lit(None).cast("bigint").alias("row_seq"))
     refreshed = refresh_latest(stored, changes, spec.key, ["last_updated_at", "row_seq"])
-    store.replace(spec.name, refreshed.select(*spec.source_columns))
+    store.overwrite(spec.name, refreshed.select(*spec.source_columns))
     return store.read(spec.name).select(*spec.source_columns)
 
 

@@ -4,6 +4,7 @@ each table's schema, row count and column count, written beside the tables."""
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,32 +47,34 @@ def restore_snapshot(spark: SparkSession, path: str, store: Store,
                      specs: tuple[TableSpec, ...] = LOAD_ORDER) -> DataFrame:
     """Replace the store's tables with the snapshot's and check counts against the manifest.
 
-    Without a snapshot folder every table is left empty and typed (status 'empty').
-    A folder without a readable manifest raises before the store is touched; so does a
-    missing or damaged table, or a count that differs from the manifest."""
+    All tables are written beside the stored ones and counted; only then does the store
+    switch to them, all at once. Without a snapshot folder every table is left empty and typed
+    (status 'empty'). A folder without a readable manifest, a missing or damaged table, or a
+    count that differs from the manifest raises and leaves every stored table as it was."""
+    report = "table_name string, restored_rows bigint, status string"
     if _is_absent(spark, path):
-        for spec in specs:
-            store.overwrite(spec.name, store.empty(spec))
-        return spark.createDataFrame([(s.name, 0, "empty") for s in specs],
-                                     "table_name string, restored_rows bigint, status string")
+        store.publish({spec.name: store.stage(spec.name, store.empty(spec)) for spec in specs})
+        return spark.createDataFrame([(s.name, 0, "empty") for s in specs], report)
     try:
         manifest = spark.read.parquet(f"{path}/{MANIFEST}").collect()
     except Exception as err:
         raise RuntimeError(f"the snapshot in {path} has no readable manifest: {err}") from err
-    out = []
-    for entry in manifest:
+
+    def stage(entry) -> tuple[str, int]:
         schema = StructType.fromJson(json.loads(entry["schema_ddl"]))
         try:
-            table = spark.read.schema(schema).parquet(f"{path}/{entry['table_name']}")
-            store.overwrite(entry["table_name"], table)
+            folder = store.stage(entry["table_name"], spark.read.schema(schema).parquet(f"{path}/{entry['table_name']}"))
         except Exception as err:
             raise RuntimeError(f"restore of {entry['table_name']} failed: {err}") from err
-        restored = store.read(entry["table_name"]).count()
-        if restored != entry["row_count"]:
-            raise RuntimeError(f"restore of {entry['table_name']}: {restored} rows, manifest says "
-                               f"{entry['row_count']}")
-        out.append((entry["table_name"], restored, "ok"))
-    return spark.createDataFrame(out, "table_name string, restored_rows bigint, status string")
+        return folder, store.staged(folder, schema).count()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:   # the tables' jobs run side by side
+        staged = list(zip(manifest, pool.map(stage, manifest)))
+    for entry, (_, rows) in staged:
+        if rows != entry["row_count"]:
+            raise RuntimeError(f"restore of {entry['table_name']}: {rows} rows, manifest says {entry['row_count']}")
+    store.publish({entry["table_name"]: folder for entry, (folder, _) in staged})
+    return spark.createDataFrame([(entry["table_name"], rows, "ok") for entry, (_, rows) in staged], report)
 
 
 def snapshot_rows_equal(a: DataFrame, b: DataFrame) -> bool:

@@ -19,8 +19,7 @@ def store_normalized(payloads: DataFrame, store: Store) -> DataFrame:
     """Write the match, team, participant, frame and event rows of the landed games, and the
     invalid participant entries with their reasons, under ``landed/``; return the participants."""
     lines = first_lines(parse_payloads(payloads)).persist()
-    for name, rows in split_games(lines).items():
-        store.overwrite(f"landed/{name}", rows)
+    store.publish({f"landed/{name}": store.stage(f"landed/{name}", rows) for name, rows in split_games(lines).items()})
     lines.unpersist()
     return store.read("landed/participants").select(*NORMALIZED_COLUMNS)
 

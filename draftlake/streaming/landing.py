@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from draftlake.operators.keyed import anti_join_keys, first_per_key
 from draftlake.operators.validate import null_rules, split_valid, with_reasons
 from draftlake.schema import SPECS
+from draftlake.sources.store import is_missing
 from draftlake.streaming.payloads import (
     PAYLOAD_SCHEMA,
     classify_lines,
@@ -43,7 +44,9 @@ def read_output(spark: SparkSession, out_root: str, name: str) -> DataFrame | No
     """All batches of one output, or None before the first batch has written it."""
     try:
         return spark.read.parquet(f"{out_root}/{name}")
-    except AnalysisException:
+    except AnalysisException as err:
+        if not is_missing(err):   # an unreadable output must not let its games load again
+            raise
         return None
 
 

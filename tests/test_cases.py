@@ -1,5 +1,10 @@
 """Hand-computed cases on small rows built here (all ids, names and values are made up)."""
 
+import datetime as dt
+import math
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlake.plans import champions, draft, models, pairs, players, timeline
@@ -85,3 +90,56 @@ def test_a_candidate_that_ties_the_current_model_is_not_promoted(spark, tmp_out)
     p = players_of(spark, "M3")
     row = models.promote_if_better(m, p, tmp_out).first()
     assert row.current_log_loss == row.candidate_log_loss and row.promoted is False
+
+
+def _mastery(spark, rows):
+    return spark.createDataFrame(rows, "id bigint, puuid string, champion_id int, champion_level int, champion_points int, "
+                                       "updated_at timestamp_ntz")
+
+
+def test_unknown_mastery_levels_stay_unknown(spark):
+    day = dt.datetime(2025, 7, 1)
+    # P0 plays champion 1 at level 12 (counts as 10), P1's level is missing, the others have no row.
+    m = _mastery(spark, [(1, "P0", 1, 3, 10, day), (2, "P0", 1, 12, 90, day), (3, "P1", 2, None, 5, day), (4, None, 3, 7, 1, day)])
+    p = players_of(spark).withColumn("puuid", F.when(F.col("puuid") != "P2", F.col("puuid")))
+    rows = {r.level: (r.games, r.wins) for r in players.mastery_win_rate(game(spark), p, m).collect()}
+    assert rows == {10: (1, 1), None: (9, 4)}
+    levels = {r.champion_id: r.champion_points for r in players.attach_mastery(game(spark), p, m).collect()}
+    assert levels == {1: 90, 2: 5} | dict.fromkeys(range(3, 11))
+
+
+def test_rank_of_the_games_patch_is_attached(spark):
+    day = dt.datetime(2025, 7, 1)
+    elo = spark.createDataFrame([(1, "P0", "15.9", "gold", "I", 10, day), (2, "P0", "15.9", "gold", "II", None, day),
+                                 (3, "P1", "15.8", "iron", "I", 1, day), (4, None, "15.9", "iron", "I", 1, day)],
+                                "id bigint, puuid string, patch string, tier string, rank string, lp int, recorded_at timestamp_ntz")
+    p = players_of(spark).withColumn("puuid", F.when(F.col("puuid") != "P2", F.col("puuid")))
+    ranks = {r.role + str(r.team_id): (r.tier, r.rank) for r in players.attach_rank(game(spark), p, elo).collect()}
+    assert len(ranks) == 10 and ranks["top100"] == ("gold", "I")
+    assert all(v == (None, None) for k, v in ranks.items() if k != "top100")
+
+
+def test_a_champion_counts_once_per_team_in_a_pick_vector(spark):
+    # Champion 1 fills two roles of team 100, champion 3 is on both teams.
+    p = players_of(spark, champions_by_slot=[1, 1, 3, 4, 5, 3, 7, 8, 9, 10])
+    row = draft.encode_drafts(game(spark), p).first()
+    assert row.features == [1.0, 0.0, 1.0, 1.0, -1.0, -1.0, -1.0, -1.0] and row.label == 1
+
+
+def test_games_without_participants_train_and_are_scored(spark, tmp_out):
+    early, late = 1_750_000_000_000, 1_770_000_000_000
+    m = reduce(DataFrame.union, [game(spark, "M1", win=1, creation=early), game(spark, "M2", win=0, creation=early),
+                                 game(spark, "M3", win=1, creation=early), game(spark, "M4", win=1, creation=late),
+                                 game(spark, "M5", win=0, creation=late)])
+    p = players_of(spark, "M1").union(players_of(spark, "M4", base_id=50))
+    assert draft.encode_drafts(m, p).count() == 2
+    report = models.train_win_model(m, p, tmp_out).first()
+    assert (report.train_rows, report.test_rows) == (3, 2)
+    assert abs(report.baseline_log_loss + (math.log(2 / 3) + math.log(1 / 3)) / 2) < 1e-12
+    scores = {r.match_id: r.probability for r in models.score_drafts(m, p).collect()}
+    assert set(scores) == {"M4", "M5"} and scores["M4"] > scores["M5"] > 0.5
+
+
+def test_nothing_is_promoted_without_a_holdout(spark, tmp_out):
+    row = models.promote_if_better(game(spark, creation=1_700_000_000_000), players_of(spark), tmp_out).first()
+    assert (row.current_log_loss, row.candidate_log_loss, row.promoted) == (None, None, False)
