@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,9 +34,9 @@ from draftlake.operators.validate import REASONS, null_rules, with_parent_flag,
 from draftlake.plans.champions import (
     CHAMPION_PATCH_STATS_SQL,
     beside_external_rates,
-    champion_patch_stats,
     external_champion_rates,
 )
+from draftlake.plans.upkeep import STATS_COLUMNS, refresh_champion_patch_stats
 from draftlake.schema import LOAD_ORDER, NOW, SPECS, TableSpec
 from draftlake.session import work_path
 from draftlake.sources.raw import read_raw
@@ -368,32 +368,10 @@ def export_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return export_snapshot(tables, work_path(spark, "snapshot"))
 
 
-def refresh_champion_patch_stats(store: Store, matches: DataFrame, player_stats: DataFrame,
-                                 team_stats: DataFrame, now: dt.datetime | None = None,
-                                 external: DataFrame | None = None) -> DataFrame:
-    """Rebuild the stored champion_patch_stats table (replaced, never appended). Third-party
-    rates (``external_champion_rates``) fill its win rate column of that kind."""
-    now = now or dt.datetime.now(dt.UTC).replace(tzinfo=None)
-    spec = SPECS["champion_patch_stats"]
-    region, tier = (SPECS["champion_matchups"].defaults[c] for c in ("region", "tier"))
-    # One row per champion and patch: numbering them in one task is cheap.
-    stats = (champion_patch_stats(matches, player_stats, team_stats).withColumn("updated_at", _ntz(now))
-             .withColumn("id", F.row_number().over(Window.orderBy("patch", "champion_id"))))
-    if external is not None:
-        theirs = external.where((F.col("ext_region") == region) & (F.col("ext_tier") == tier))
-        stats = stats.join(theirs.select("champion_id", "patch", F.col("ext_winrate").alias("opgg_winrate")),
-                           ["champion_id", "patch"], "left")
-    types = dict(part.strip().split(" ", 1) for part in spec.columns.split(","))
-    store.overwrite(spec.name, stats.select(*[(F.col(c) if c in stats.columns else F.lit(None)).cast(types[c]).alias(c)
-                                            for c in spec.column_names]))
-    return store.read(spec.name)
-
-
 def refresh_champion_patch_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = {n: read_raw(spark, source_dir, n) for n in ("matches", "player_stats", "team_stats")}
     stored = refresh_champion_patch_stats(new_store(spark), t["matches"], t["player_stats"], t["team_stats"])
-    return stored.drop("id", "updated_at", "opgg_winrate", "opgg_pickrate", "opgg_banrate", "opgg_tier",
-                       "opgg_updated_at")
+    return stored.select(*STATS_COLUMNS)
 
 
 def merge_external_champion_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:

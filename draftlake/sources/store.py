@@ -16,6 +16,7 @@ from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from draftlake.schema import SPECS, TableSpec
 
@@ -60,6 +61,15 @@ class Store:
         df.write.parquet(f"{self.root}/{folder}")
         return folder
 
+    def stage_parts(self, name: str, df: DataFrame, by: str) -> dict[str, str]:
+        """Write rows to a new folder per value of ``by``, whose values are few and made of letters,
+        digits, dots and dashes; returns them for ``publish``."""
+        folder = f"_parts/{name}-{uuid.uuid4().hex[:12]}"
+        # The column is written twice: once as the folders' names, once to stay in the files.
+        df.withColumn("_part", F.col(by)).repartition(F.col(by)).write.partitionBy("_part").parquet(f"{self.root}/{folder}")
+        values = self.staged(folder, df.schema).select(by).distinct().collect()
+        return {v: f"{folder}/_part={v}" for v, in values}
+
     def staged(self, folder: str, schema=None) -> DataFrame:
         """The rows of a staged folder."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
