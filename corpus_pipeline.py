@@ -2,7 +2,12 @@
 
 Each stage takes the documents that the one before it kept, written as Parquet, so a stage
 can be looked at, and repeated, by itself. All stages but the last keep the columns of
-``documents``."""
+``documents``, and whatever else the table has.
+
+Null texts and texts without a letter leave in the first stage. Repeated rows of one document
+stay or leave together; of other equal or nearly equal documents the smallest id stays. Nulls
+in other columns change nothing, very long texts are read whole, and an empty table passes
+through as an empty table."""
 
 from __future__ import annotations
 

@@ -301,8 +301,9 @@ def _digests(ranks: bytes):
 def token_digests(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode and decode every text: token count, SHA-256 of its ids and of the decoded bytes.
 
-    A null or empty text has no tokens; repeated rows give repeated rows; columns other
-    than the id and the text are not read."""
+    A null or empty text has no tokens; very long ones are encoded to their end; repeated rows
+    give repeated rows, and an empty table gives an empty result. Columns other than the id and
+    the text are not read."""
     return per_text(docs, partial(_digests, read_file(ranks_path)),
                     "n_tokens long, ids_sha256 string, decoded_sha256 string", id_col, text_col)
 

@@ -97,7 +97,8 @@ def format_conversations(conversations: DataFrame, template: Template = CHATML,
 
     Turns are sorted by turn, role and text, so ties and repeated rows have a fixed order; a
     null turn comes first, and a null role or text is empty. Turns out of order are written
-    like the others and marked. Columns other than those named are not read."""
+    like the others and marked. Very long texts are one segment each, and an empty table gives
+    an empty result. Columns other than those named are not read."""
     empty = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
     turns = conversations.select(F.col(id_col).cast("long").alias("conv_id"), F.col(turn_col).alias("turn"),
                                  empty(role_col).alias("role"), empty(text_col).alias("text"))

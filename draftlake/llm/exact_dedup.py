@@ -79,7 +79,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Texts are equal if they are after :func:`normalized`. Null, empty and absent texts are
     equal. Rows that repeat an id are counted each but are kept or dropped together; a null
-    id comes after all others. An empty table gives an empty result. Columns other than the
+    id comes after all others. Very long texts are compared whole. An empty table gives an
+    empty result. Columns other than the
     id and the text are not read."""
     texts = docs.select(F.col(id_col).alias("doc_id"), normalized(F.col(text_col)).alias("body"))
     digests = materialize(texts.select("doc_id", F.xxhash64("body").alias("fingerprint"),

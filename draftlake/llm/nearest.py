@@ -77,18 +77,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
                        vector_col: str = "embedding") -> DataFrame:
     """The k nearest other rows of every query row, by cosine, ties to the smaller id.
 
-    Rows whose vector is null, zero, of another length than the pivots', or holds a null or
-    non-finite number take no part, nor do rows without an id; repeated rows count once. If
-    there are fewer than k candidates, all are returned. Other columns are not read."""
+    The table's vector length is its most frequent one. Rows whose vector is null, zero, of
+    another length, or holds a null or non-finite number take no part, nor do rows without an
+    id; repeated rows count once. If there are fewer than k candidates, all are returned. An
+    empty table, or one without a usable vector, gives an empty result. Other columns are not read."""
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     usable = (vectors.select(F.col(id_col).alias("vec_id"), is_query.alias("asked"),
                              F.col(vector_col).cast("array<double>").alias("vector"))
               .filter(F.col("vec_id").isNotNull() & ~F.exists("vector", bad) & F.exists("vector", lambda x: x != 0)))
-    pivots = np.array([r["vector"] for r in usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()], object)
-    length = len(pivots[0]) if len(pivots) else 0
-    pivots = np.array([p for p in pivots if len(p) == length], float).reshape(-1, length)
+    lengths = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    if lengths is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    length = lengths["length"]
+    usable = usable.filter(F.size("vector") == length)
+    pivots = np.array([r["vector"] for r in usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()])
     pivots /= np.sqrt((pivots * pivots).sum(1, keepdims=True))
-    usable = materialize(usable.filter(F.size("vector") == length).dropDuplicates(["vec_id"]), "vectors")
+    usable = materialize(usable.dropDuplicates(["vec_id"]), "vectors")
     asked = usable.filter("asked")
     parts = math.ceil(max(1, usable.count()) / BLOCK_VECTORS)
     query_parts = math.ceil(max(1, asked.count()) / BLOCK_QUERIES)

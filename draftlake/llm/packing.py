@@ -172,8 +172,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
     """Where each piece of each document lies: its sequence, and its offset there.
 
     A document is the ids of its text and ``end_id``, so a null or empty text is one token.
-    Repeated rows are packed each. An empty table gives an empty result. Columns other than
-    the id and the text are not read."""
+    Very long texts become several pieces. Repeated rows are packed each. An empty table gives
+    an empty result. Columns other than the id and the text are not read."""
     spark = docs.sparkSession
     pieces = materialize(token_pieces(docs, tokenizer_path, capacity, end_id, id_col, text_col), "pieces")
     parts = materialize(pieces.groupBy("part", "length").count(), "piece-counts")

@@ -193,7 +193,8 @@ def _examples():
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> SkipChainField:
     """Fits the field on a sample of about ``TRAINING_DOCS`` documents, chosen by a hash of the
-    id, with the recognised data as labels."""
+    id, with the recognised data as labels. Of each it takes the first ``TRAINING_MENTIONS``
+    mentions, so that no document decides the weights; all mentions are labelled later."""
     share = min(1.0, TRAINING_DOCS / max(1, docs.count()))
     some = docs.filter(F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = per_text(some, _examples, "labels array<int>, shapes array<array<double>>, likenesses array<string>", id_col, text_col)
@@ -228,8 +229,9 @@ def _reports(field: SkipChainField):
 def find_private_data(docs: DataFrame, field: SkipChainField, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Counts and a digest of the recognised spans of every text, and all spans.
 
-    A span is ``kind:start:end`` in code points. Null and empty texts have none; repeated
-    rows give repeated rows; columns other than the id and the text are not read."""
+    A span is ``kind:start:end`` in code points. Null and empty texts have none; very long
+    ones are read to their end; repeated rows give repeated rows, and an empty table gives an
+    empty result. Columns other than the id and the text are not read."""
     fields = ", ".join(f"n_{k} long" for k in KINDS) + ", base_sha256 string, spans string"
     return per_text(docs, partial(_reports, field), fields, id_col, text_col)
 

@@ -112,7 +112,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     Rows are linked if their fingerprints differ in at most ``max_bits`` bits, directly or
     through others. Texts without words have fingerprint zero and are linked like any
     other. Repeated rows stay repeated; a null id is never the smallest unless all are
-    null; an empty table gives an empty result. Other columns are not read."""
+    null; an empty table gives an empty result. Very long texts count with all their words.
+    Other columns are not read."""
     rows = materialize(per_text(docs, partial(_fingerprints, shingle_words), "hash long", id_col, text_col), "fingerprints")
     classes = materialize(rows.groupBy("hash").agg(F.min("doc_id").alias("first_id")), "classes")
     roots = connected_components(linked_fingerprints(classes.select("hash"), max_bits)).toDF("hash", "root")

@@ -164,7 +164,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     """Two log10 probabilities of every text: ``base_score`` from add-one word counts over the
     rows that are not held out, and ``score`` from the recurrent model, which has read the same rows.
 
-    A null or empty text is its end alone. Rows that share an id are taken as repeats of one
+    A null or empty text is its end alone; very long texts are scored whole. Rows that share an id are taken as repeats of one
     document, count each, and get one score. Ids are whole numbers. An empty table gives an
     empty result. Columns other than the id, the text and those of ``held_out`` are not read."""
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), held_out.alias("held_out"), F.col(text_col).alias("text"))

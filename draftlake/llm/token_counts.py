@@ -82,8 +82,9 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 1024, id_col
                  text_col: str = "text") -> DataFrame:
     """Bytes and tokens of every text, and whether it has more than ``limit`` tokens.
 
-    A null or empty text has none; repeated rows give repeated rows; columns other than
-    the id and the text are not read."""
+    A null or empty text has none; very long ones are counted to their end; repeated rows give
+    repeated rows, and an empty table gives an empty result. Columns other than the id and the
+    text are not read."""
     data = read_file(tokenizer_path)
     return per_text(docs, partial(_counts, data, whole_tokens(from_json(data)[0]), limit),
                     "n_bytes long, n_tokens long, over_limit boolean", id_col, text_col)

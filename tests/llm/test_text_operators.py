@@ -240,6 +240,62 @@ def test_languages(spark, sf001):
     assert [r["lang_pred"] for r in language_id.identify_languages(odd, language_id.train(docs)).orderBy("doc_id").collect()] == ["und", "und", "en"]
 
 
+def _gram_counts(text):
+    """N-grams of the whole text at once: a blank, then its lower-case words with a blank after each."""
+    spaced = [0]
+    for c in (text or "") + " ":
+        if c.isalpha() or spaced[-1]:
+            spaced.append(ord(c.lower()[0]) if c.isalpha() else 0)
+    counts = np.zeros(language_id.FEATURES, np.int64)
+    for n in language_id.ORDERS:
+        for at in range(len(spaced) - n + 1):
+            code = 0
+            for c in spaced[at:at + n]:
+                code = code * 0x01000193 % 2**32 ^ c
+            counts[(code * 0x9E3779B1 % 2**32) >> 17] += n > 1 or spaced[at] > 0
+    return counts
+
+
+@pytest.mark.parametrize("block", [1, 2, 3, 7, 1 << 20])
+def test_languages_by_plain_counts(spark, docs, texts, monkeypatch, block):
+    monkeypatch.setattr(language_id, "BLOCK", block)
+    short = [t for t in texts if len(t or "") < 2000]
+    assert all((language_id.features(t) == _gram_counts(t)).all() for t in short)
+    if block > 7:
+        counts = [_gram_counts(t) for t in texts]
+        langs = ["en", "fr"]
+        known = np.array([sum(c for i, c in enumerate(counts) if i % 3 == k) for k in (0, 1)]) + 0.5
+        prior = np.array([len(range(k, len(texts), 3)) for k in (0, 1)])
+        log = np.log(known / known.sum(1, keepdims=True))
+        found = _by_id(language_id.identify_languages(docs, language_id.train(docs)))
+        for i, c in enumerate(counts):
+            total = log @ c + np.log(prior / prior.sum())
+            share = 1 / (1 + np.exp(-abs(total[0] - total[1])))
+            want = (langs[int(total.argmax())], share) if c.any() else ("und", 0.0)
+            assert found[i]["score"] == pytest.approx(want[1], abs=0.02) and (found[i]["lang_pred"] == want[0] or share < 0.52)
+
+
+def test_neighbours_of_plain_vectors_at_full_block_size(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((9000, 32))
+    rows = [(i, v.tolist(), 1, 2) for i, v in enumerate(vectors)]
+    # The most frequent length counts, whatever the others hash to.
+    rows += [(10_000 + i, [1.0] * (1 + i % 9), 1, 2) for i in range(500)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, rank int, score long").repartition(4)
+    found = nearest.nearest_neighbours(table, F.col("vec_id") % 100 == 0).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = {q: set(np.argsort(-(unit @ unit[q]))[1:6].tolist()) for q in range(0, 9000, 100)}
+    assert len(found) == 450 and sum(r["vec_id"] in near[r["query_id"]] for r in found) >= 0.9 * 450
+    assert all(r["score"] == pytest.approx(unit[r["query_id"]] @ unit[r["vec_id"]]) for r in found)
+
+
+def test_neighbours_without_usable_vectors(spark):
+    fields = "vec_id long, embedding array<double>"
+    for rows in ([], [(1, None), (2, [0.0]), (3, [math.inf])]):
+        assert nearest.nearest_neighbours(spark.createDataFrame(rows, fields), F.lit(True)).count() == 0
+    assert nearest.nearest_neighbours(spark.createDataFrame([(1, [1.0])], fields), F.lit(True)).count() == 0
+
+
 def test_neighbours_with_ties_and_unusable_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((400, 16))
@@ -261,6 +317,23 @@ def test_empty_tables(spark, docs):
         assert stage(spark, none, "").count() == 0
     assert text_likelihood.score_documents(none, F.lit(False)).count() == 0
     assert byte_bpe.token_digests(none, RANKS).count() == 0
+    assert token_counts.token_counts(none, TOKENIZER).count() == 0
+    turns = none.selectExpr("doc_id AS conv_id", "1 AS turn", "'user' AS role", "text", "'x' AS segment", "1 AS loss")
+    assert chat.conversation_digests(chat.format_conversations(turns)).count() == 0
+
+
+def test_pipeline_stages_keep_one_of_each_text(spark):
+    # Made-up documents: 2 and 3 are copies of 1 and 4, 5 differs from 1 in its capitals only, 6 has no letter.
+    text = " ".join(f"the house of {w} and the river" for w in "abcdefghijklmnopqrst")
+    texts = [text, text.replace(" ", "  ", 2), "der Hund und die Katze", "der Hund und die Katze", text.replace("the", "The"), "12 !", None, "call +1 (743) 555-1000 the end"]
+    rows = [(i, t, ("en", "en", "de", "de", "en", None, None, "en")[i - 1], "s", 9) for i, t in enumerate(texts, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "").checkpoint()
+        kept.append(sorted(r["doc_id"] for r in docs.collect()))
+    assert kept == [[1, 2, 3, 4, 5, 8], [1, 3, 5, 8], [1, 3, 8], [1, 3, 8]]
+    assert docs.filter("doc_id = 8").first()["text"] == "call [PHONE] the end"
 
 
 def test_pipeline_stages_keep_columns(spark, docs):
