@@ -61,9 +61,9 @@ def repeated_fingerprints(fingerprints: DataFrame, rows: int) -> DataFrame:
     bits = max(4, math.ceil(math.log2(max(rows, 1) / ROWS_PER_QUOTIENT + 1)))
 
     def build(batches):
-        for batch in batches:
-            if len(batch):
-                yield filter_runs(batch["fingerprint"].to_numpy(), bits)
+        values = [batch["fingerprint"].to_numpy() for batch in batches if len(batch)]
+        if values:   # one filter per partition, whose fingerprints take 8 bytes a row
+            yield filter_runs(np.concatenate(values), bits)
 
     def merge(runs: pd.DataFrame) -> pd.DataFrame:
         remainders, counts = merge_runs(runs)

@@ -29,8 +29,8 @@ from draftlake.llm.texts import SLICE_ROWS, crc_bucket
 from draftlake.operators.checkpoints import materialize
 from draftlake.sources.raw import read_raw
 
-#: Sample for the vocabulary and the network's first weights: documents, and characters of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 3000, 8000
+#: Documents, on average, that say which words tasks count themselves, and that give the network its first weights.
+SAMPLE_DOCS = 3000
 #: Rounds in which the network reads all training documents, each of them once, and its first pace there.
 ROUNDS, RATE = 4, 0.004
 #: Words that tasks count themselves, words with a unit of their own, and shared units.
@@ -49,18 +49,26 @@ def _ending_unit(word: bytes) -> int:
 
 @dataclass
 class Vocabulary:
-    """``numbers`` counts through the frequent words; rare ones have a number for each shared unit
-    after those. ``units`` has the unit of each number."""
+    """``numbers`` counts through the frequent words of a sample; others have a number for each
+    shared unit after those. Words are counted exactly either way."""
 
     numbers: dict[bytes, int]
-    units: np.ndarray
 
     @classmethod
     def of(cls, sample: list[list[bytes]]) -> Vocabulary:
         counts = Counter(w for words in sample for w in words) + Counter([END])
         frequent = sorted(counts, key=lambda w: (w != END, -counts[w], w))[:FREQUENT_WORDS]
-        units = [i if i < OWN_UNITS else _ending_unit(w) for i, w in enumerate(frequent)]
-        return cls({w: i for i, w in enumerate(frequent)}, np.array([*units, *range(OWN_UNITS, OWN_UNITS + ENDING_UNITS)], np.uint8))
+        return cls({w: i for i, w in enumerate(frequent)})
+
+    def __len__(self) -> int:
+        return len(self.numbers) + ENDING_UNITS
+
+    def units(self, counts: np.ndarray) -> np.ndarray:
+        """The unit of each number: the end and the words with the highest ``counts`` have their own."""
+        units = np.array([*map(_ending_unit, self.numbers), *range(OWN_UNITS, OWN_UNITS + ENDING_UNITS)], np.uint8)
+        ranked = np.argsort(-counts[1:len(self.numbers)], kind="stable")[:OWN_UNITS - 1] + 1
+        units[np.append(0, ranked)] = np.arange(1 + len(ranked))
+        return units
 
     def number(self, words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
         """The number of each word, and the rare words."""
@@ -80,7 +88,7 @@ def _rows(*columns: list) -> pa.RecordBatch:
 
 def _tally(vocabulary: Vocabulary, batches):
     """The numbers of each document's words, its rare words, and each task's own counts of the frequent words."""
-    frequent = np.zeros(len(vocabulary.units), np.int64)
+    frequent = np.zeros(len(vocabulary), np.int64)
     for batch in batches:
         for at in range(0, batch.num_rows, SLICE_ROWS):
             words, ids, counts, learned, numbered = [], [], [], [], []
@@ -100,7 +108,7 @@ def _tally(vocabulary: Vocabulary, batches):
             yield _rows(none, none, docs, none, [not h for h in held], numbered)
     seen = np.flatnonzero(frequent[:len(vocabulary.numbers)])
     names, none = list(vocabulary.numbers), [None] * len(seen)
-    yield _rows([names[i] for i in seen], vocabulary.units[seen], none, frequent[seen], [True] * len(seen), none)
+    yield _rows([names[i] for i in seen], none, none, frequent[seen], [True] * len(seen), none)
 
 
 def _weights(network: GRU) -> np.ndarray:
@@ -170,34 +178,36 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), held_out.alias("held_out"), F.col(text_col).alias("text"))
     share = min(1.0, SAMPLE_DOCS / max(1, docs.count()))
     sample = (rows.filter(~F.col("held_out") & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)))
-              .select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect())
+              .select("doc_id", "text").collect())
     sample = [words_of(r["text"]) for r in sorted(sample, key=lambda r: (r["doc_id"], r["text"] or ""))]
     vocabulary = Vocabulary.of(sample)
-    network = GRU(OWN_UNITS + ENDING_UNITS)
-    network.fit(np.concatenate([[0], *(vocabulary.units[vocabulary.number(w)[0]] for w in sample)]).astype(np.uint8))
-
     tally = materialize(rows.mapInArrow(partial(_tally, vocabulary), TALLY_FIELDS), "words")
     numbered = tally.filter("numbers is not null").select("doc_id", "learned", "numbers")
-    train_on_all(network, vocabulary.units, numbered.filter("learned"))
     word = Window.partitionBy("word")
     counted = tally.filter("word is not null").select(
         F.when(F.col("doc_id").isNull(), F.col("word")).alias("frequent"), "unit", "doc_id", "n",
         F.coalesce(F.sum(F.when(F.col("learned"), F.col("n"))).over(word), F.lit(0)).alias("count"),
         (F.row_number().over(word.orderBy("doc_id")) == 1).alias("first"))
     counted = materialize(counted, "word-counts")
-    totals = counted.filter("first and count > 0").groupBy("unit").agg(F.sum("count").alias("tokens"), F.count("*").alias("words"))
-    totals = totals.collect()  # one row per unit
-    plus_one, inside = np.zeros(len(vocabulary.units)), np.full(OWN_UNITS + ENDING_UNITS, 0.0)
+    counts = np.zeros(len(vocabulary), np.int64)
     for r in counted.filter("first and frequent is not null").select("frequent", "count").toLocalIterator():
-        plus_one[vocabulary.numbers[bytes(r["frequent"])]] = np.log10(r["count"] + 1)
-    for r in totals:
-        if r["unit"] >= OWN_UNITS:
-            inside[r["unit"]] = np.log10(r["tokens"] + r["words"] + 1)
-    tokens, distinct = sum(r["tokens"] for r in totals), sum(r["words"] for r in totals)
+        counts[vocabulary.numbers[bytes(r["frequent"])]] = r["count"]
+    units = vocabulary.units(counts)
+    tokens, words = (np.bincount(units, w, OWN_UNITS + ENDING_UNITS) for w in (counts, counts > 0))
+    others = counted.filter("first and count > 0 and frequent is null").groupBy("unit")
+    for r in others.agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).collect():  # one row per unit
+        tokens[r["unit"]] += r["tokens"]
+        words[r["unit"]] += r["words"]
+    plus_one, inside = np.log10(counts + 1), np.where(np.arange(len(tokens)) < OWN_UNITS, 0.0, np.log10(tokens + words + 1))
+    tokens, distinct = int(tokens.sum()), int(words.sum())
+
+    network = GRU(OWN_UNITS + ENDING_UNITS)
+    network.fit(np.concatenate([[0], *(units[vocabulary.number(w)[0]] for w in sample)]).astype(np.uint8))
+    train_on_all(network, units, numbered.filter("learned"))
 
     rare = counted.filter("doc_id is not null").groupBy("doc_id").agg(
         F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("rare"), F.sum(F.when(F.col("count") > 0, F.col("n"))).alias("rare_known"))
-    scored = numbered.mapInArrow(Model(vocabulary.units, network, plus_one, inside).score, SCORES)
+    scored = numbered.mapInArrow(Model(units, network, plus_one, inside).score, SCORES)
     repeats = F.count("*").over(Window.partitionBy("doc_id"))
     of_rare = lambda c: F.coalesce(F.col(c) / F.col("repeats"), F.lit(0.0))
     return scored.withColumn("repeats", repeats).join(rare, "doc_id", "left").select(
