@@ -31,6 +31,11 @@ def assign_dense_ids_counted(df: DataFrame, order_col: str, start: int = 0, id_c
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = work_path(spark, "ids")
+    if n == 1:   # few enough rows for one task: no ranges to find, no offsets to add
+        (df.repartition(1).sortWithinPartitions(order_col)
+         .withColumn(id_col, F.monotonically_increasing_id() + F.lit(start + 1)).write.parquet(path))
+        numbered = spark.read.parquet(path)
+        return numbered, numbered.count()
     # Range bounds are sampled from the input before it is shuffled; caching it for the
     # duration of this write keeps its plan from running twice.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import math
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -231,29 +231,27 @@ def _load_and_reconcile(source, spec: TableSpec, store: Store, now: dt.datetime)
 
 def load_sources(read: Callable[[TableSpec], DataFrame | list[DataFrame] | None], specs: list[TableSpec],
                  store: Store, now: dt.datetime | None = None) -> list[LoadResult]:
-    """Load what ``read`` gives for each table, parents before their children; a table that
-    fails is reported and the rest go on. Tables of one wave have no parent in that wave, so
-    their Spark jobs are submitted side by side. The stored rows are counted against the
-    inserted ones, and the report is appended to the store's ``_reports``."""
+    """Load what ``read`` gives for each table; a table that fails is reported and the rest go
+    on. The tables' Spark jobs are submitted side by side, a child's as soon as its parent is
+    loaded. The stored rows are counted against the inserted ones, and the report is appended
+    to the store's ``_reports``."""
     now = now or dt.datetime.now(dt.UTC).replace(tzinfo=None)
-    done: dict[str, LoadResult] = {}
+    loads: dict[str, Future] = {}
 
     def run(spec: TableSpec) -> LoadResult:
         try:
+            if spec.parent is not None and spec.parent[1] in loads:
+                loads[spec.parent[1]].result()
             return _load_and_reconcile(read(spec), spec, store, now)
         except Exception as err:  # one failed table must not stop the others
             log.error("loading %s failed: %s", spec.name, err)
             return LoadResult(spec.name, status="failed", error=str(err))
 
-    pending = list(specs)
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        while pending:
-            ready = [s for s in pending if s.parent is None or s.parent[1] in done
-                     or all(p.name != s.parent[1] for p in pending)]
-            for spec, result in zip(ready, pool.map(run, ready)):
-                done[spec.name] = result
-            pending = [s for s in pending if s.name not in done]
-    results = [done[s.name] for s in specs]
+    # A thread per table: one that waits for its parent holds up no other.
+    with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
+        for spec in sorted(specs, key=lambda s: s.parent is not None):
+            loads[spec.name] = pool.submit(run, spec)
+    results = [loads[s.name].result() for s in specs]
     store.append(REPORTS, store.spark.createDataFrame(
         [(now, *r.row(), r.stored_rows, r.status, r.error) for r in results], STORED_REPORT_SCHEMA).coalesce(1))
     return results

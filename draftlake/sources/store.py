@@ -11,6 +11,7 @@ knows the versions there were when it was first used, and its own.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Mapping
 
@@ -35,21 +36,26 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._folders: dict[str, dict[str, str]] | None = None
+        self._lock = threading.Lock()   # tables may be loaded by several threads
         self._version = 0
 
     def _known(self) -> dict[str, dict[str, str]]:
         """Per table that a version names, the folder of each of its parts."""
-        if self._folders is None:
-            self._folders = {}
-            try:
-                rows = self.spark.read.schema(VERSION_SCHEMA).parquet(f"{self.root}/{VERSIONS}").collect()
-            except AnalysisException as err:
-                if not is_missing(err):
-                    raise
-                rows = []
-            for row in sorted(rows, key=lambda r: (r["version"], r["table_name"], r["part"])):
-                self._take(row["version"], row["table_name"], row["part"], row["folder"])
-        return self._folders
+        with self._lock:
+            if self._folders is None:
+                self._folders = {}
+                self._load_versions()
+            return self._folders
+
+    def _load_versions(self) -> None:
+        try:
+            rows = self.spark.read.schema(VERSION_SCHEMA).parquet(f"{self.root}/{VERSIONS}").collect()
+        except AnalysisException as err:
+            if not is_missing(err):
+                raise
+            rows = []
+        for row in sorted(rows, key=lambda r: (r["version"], r["table_name"], r["part"])):
+            self._take(row["version"], row["table_name"], row["part"], row["folder"])
 
     def _take(self, version: int, name: str, part: str, folder: str) -> None:
         self._version = version
