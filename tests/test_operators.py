@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from draftlake.operators.ids import assign_dense_ids
 from draftlake.operators.keyed import first_per_key, first_per_key_nulls_distinct, upsert_latest
-from draftlake.operators.runs import run_ids
+from draftlake.operators.runs import run_ids, summarize_runs
 
 
 def test_dense_ids_follow_order_across_partitions(spark):
@@ -73,3 +73,33 @@ def test_session_runs_equal_a_sequential_scan(spark, rows, chunk):
         prev_end[p] = t + 1000 * d
         want[(p, m)] = sid[p]
     assert got == want
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["p1", "p2", None]), st.integers(-3_600_000, 10 * 3_600_000),
+                               st.integers(60, 3000), st.booleans()), min_size=1, max_size=50),
+       chunk=st.sampled_from([1_000, 3_600_000, 86_400_000]))
+def test_run_summaries_equal_a_sequential_scan(spark, rows, chunk):
+    data = [(p, t, f"m{i:03d}", d, w) for i, (p, t, d, w) in enumerate(rows)]
+    df = spark.createDataFrame(data, "puuid string, t long, match_id string, seconds long, win boolean")
+    summary = lambda **kw: {r.puuid: (r["rows"], r.counted, r.runs, r.longest) for r in summarize_runs(
+        df, ["puuid"], ["t", "match_id"], "t", chunk_size=chunk, **kw).collect()}
+    sessions, streaks = {}, {}
+    ended = {}
+    for p, t, _, d, win in sorted(data, key=lambda r: (r[1], r[2])):
+        if p not in ended or t > ended[p] + 3_600_000:
+            sessions.setdefault(p, []).append(0)
+        sessions[p][-1] += 1
+        ended[p] = t + 1000 * d
+        streaks.setdefault(p, []).append(win)
+    assert summary(carry=F.col("t") + 1000 * F.col("seconds"), starts=lambda ended, t: t > ended + 3_600_000) == {
+        p: (sum(s), sum(s), len(s), max(s)) for p, s in sessions.items()}
+    runs = {p: "".join("L" if not w else "W" for w in s) for p, s in streaks.items()}
+    assert summary(carry=F.col("win"), starts=lambda won, t: ~won, counted=F.col("win")) == {
+        p: (len(s), s.count("W"), 1 + s[:-1].count("L"), max(map(len, s.split("L")))) for p, s in runs.items()}
+
+
+def test_run_summaries_shuffle_rows_once(spark):
+    df = spark.range(100).select((F.col("id") % 3).alias("g"), F.col("id").alias("t"))
+    out = summarize_runs(df, ["g"], ["t"], "t", carry=F.col("t"), starts=lambda before, t: t > before + 3, chunk_size=10)
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
