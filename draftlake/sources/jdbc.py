@@ -10,6 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from draftlake.operators.checkpoints import materialize
+from draftlake.operators.keyed import anti_join_keys, first_per_key_nulls_distinct
+
 
 def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str, num_partitions: int,
               lower: int | None = None, upper: int | None = None, properties: dict | None = None) -> DataFrame:
@@ -31,15 +34,25 @@ def partition_bounds(spark: SparkSession, url: str, table: str, column: str,
     return int(bounds["lo"] or 0), int(bounds["hi"] or 0)
 
 
+def rows_to_insert(df: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """One row per key that ``stored`` lacks: the first by ``order``, or by all other columns.
+    Rows with a null in the key conflict with none."""
+    order = list(order) or [c for c in df.columns if c not in key] or list(key)
+    return anti_join_keys(first_per_key_nulls_distinct(df, key, order), stored, key)
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, key: Sequence[str] = (), batch_size: int = 10_000,
-               properties: dict | None = None) -> DataFrame:
-    """Append rows in batches of ``batch_size``; for a keyed table, rows whose key is
-    already stored are left out, so the stored row wins. Returns the rows sent."""
+               properties: dict | None = None, order: Sequence[str] = ()) -> DataFrame:
+    """Append rows in batches of ``batch_size``. For a keyed table, stored rows win: rows whose
+    key is already stored are left out, and of the others the first by ``order`` of each key goes in.
+
+    Returns the rows sent. They are written to the checkpoint folder first, so that they can
+    still be read once the table holds their keys."""
     props = dict(properties or {})
     rows = df
     if key:
-        stored = df.sparkSession.read.jdbc(
-            url, f"(SELECT {', '.join(key)} FROM {table}) k", properties=props)
-        rows = df.join(stored, list(key), "left_anti")
+        stored = df.sparkSession.read.jdbc(url, f"(SELECT {', '.join(key)} FROM {table}) k", properties=props)
+        rows = rows_to_insert(df, stored, key, order)
+    rows = materialize(rows, "jdbc")
     rows.write.option("batchsize", batch_size).jdbc(url, table, mode="append", properties=props)
     return rows

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlake.plans import matches, pairs, timeline
+from draftlake.plans import matches, pairs, players, quality, timeline
 from draftlake.schema import ROLES, TEAMS
+from draftlake.sources.jdbc import rows_to_insert
+from draftlake.streaming.landing import score_entries
 from tests.test_cases import game, players_of
 from tests.test_plans import plan_of
 
@@ -83,3 +85,49 @@ def test_pairs_shuffle_each_table_once(spark, sf001):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_own_and_external_matchups_keep_keys_of_either_side(spark):
+    day = dt.datetime(2025, 7, 1)
+    external = spark.createDataFrame(
+        [(1, 1, 6, "top", "15.9", 40, 0.5, day), (2, 1, 6, "top", "15.9", 50, 0.25, day),   # same time: the higher id
+         (3, 1, 6, "top", "15.9", 60, 0.75, None), (4, 1, 6, "top", None, 70, 0.5, day), (5, 99, 6, "top", "15.9", 7, 1.0, day)],
+        "id bigint, champion_id int, enemy_champion_id int, role string, patch string, games_played int, winrate float, updated_at timestamp_ntz")
+    rows = {(r[0], r[1]): tuple(r)[4:] for r in pairs.merge_external_matchups(game(spark), players_of(spark), external).collect()}
+    assert len(rows) == 11
+    assert rows[1, 6] == (1, 1, 50, 0.25) and rows[6, 1] == (1, 0, None, None) and rows[99, 6] == (None, None, 7, 1.0)
+
+
+def test_profile_takes_the_name_of_the_latest_game_and_the_latest_rank(spark):
+    day = dt.datetime(2025, 7, 1)
+    both = game(spark).union(game(spark, "M2", creation=1_750_000_060_000, seq=2)).union(game(spark, "M3", creation=None, seq=3))
+    rows = reduce(DataFrame.union, (players_of(spark, m, base_id=b).withColumn("riot_id_name", F.lit(n))
+                                    for m, b, n in (("M1", 40, "older"), ("M2", 20, "newer"), ("M3", 60, "undated"))))
+    elo = spark.createDataFrame([(1, "P0", "15.9", "gold", "I", 10, day), (2, "P0", "15.9", "gold", "II", 30, day),
+                                 (3, "P0", "15.9", "iron", "I", 99, None)],
+                                "id bigint, puuid string, patch string, tier string, rank string, lp int, recorded_at timestamp_ntz")
+    found = {r.puuid: tuple(r)[1:] for r in players.summoner_profiles(both, rows, elo).collect()}
+    seen = dt.datetime(2025, 6, 15, 15, 6, 40), dt.datetime(2025, 6, 15, 15, 7, 40)
+    assert found["P0"] == (3, *seen, "newer", "gold", "II", 30)
+    assert found["P1"] == (3, *seen, "newer", None, None, None)
+
+
+def test_orphans_are_listed_once_and_null_keys_are_none(spark):
+    child = spark.createDataFrame([(1, "M1"), (2, "m1"), (2, "m1"), (3, None), (4, "M1 ")], "id bigint, match_id string")
+    parent = spark.createDataFrame([("M1",), ("M1",), (None,)], "match_id string")
+    found = quality.find_orphans({"events": child, "games": parent}, [("events", "match_id", "games", "match_id")])
+    assert sorted(map(tuple, found.collect())) == [("events", 2, "m1"), ("events", 4, "M1 ")]
+
+
+def test_arriving_drafts_are_scored_by_mean_rates(spark):
+    entries = spark.createDataFrame([("A", 100, 1), ("A", 100, None), ("A", 200, 2), ("A", 200, 77), ("A", 300, 1)],
+                                    "match_id string, team_id int, champion_id_integral int")
+    rates = spark.createDataFrame([(1, 0.75), (2, 0.25)], "champion_id int, rate double")
+    # Unreadable and unseen champions rate 0.5: 0.625 against 0.375.
+    assert [tuple(r) for r in score_entries(entries, rates).collect()] == [("A", 0.625)]
+
+
+def test_only_the_first_row_of_a_new_key_is_inserted(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 3), ("b", 2), ("b", 2), (None, 5), (None, 5)], "k string, v int")
+    stored = spark.createDataFrame([("a",), (None,)], "k string")
+    assert sorted(map(tuple, rows_to_insert(rows, stored, ["k"]).collect()), key=str) == [("b", 2), (None, 5), (None, 5)]
