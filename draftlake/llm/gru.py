@@ -41,12 +41,13 @@ class GRU:
                       "place": draw(groups, hidden + 1, PLACES, scale=0.05)}
 
     def _step(self, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
+        """A column for each sequence, as everywhere below: the gates are then whole blocks of memory."""
         n = self.hidden
-        gates = h @ self.parts["gates"]
-        gates += x[:, :2 * n]
-        keep, reset = (gates := _sigmoid(gates))[:, :n], gates[:, n:]
-        new = (reset * h) @ self.parts["new"]
-        new += x[:, 2 * n:]
+        gates = self.parts["gates"].T @ h
+        gates += x[:2 * n]
+        keep, reset = (gates := _sigmoid(gates))[:n], gates[n:]
+        new = self.parts["new"].T @ (reset * h)
+        new += x[2 * n:]
         np.tanh(new, out=new)
         out = h - new
         out *= keep
@@ -56,16 +57,16 @@ class GRU:
     def _outputs(self, states: np.ndarray, target: np.ndarray, learn: bool = False):
         """Log-probabilities of the targets; with ``learn`` also the gradients of their sum.
 
-        The last column of ``states`` is 1. Rows are sorted by group, so each group is one product."""
+        The last row of ``states`` is 1. Columns are sorted by group, so each group is one product."""
         group, place, every = (target // PLACES).astype(np.uint16), target % PLACES, np.arange(len(target))
         order = np.argsort(group, kind="stable")
-        states, group, place = states.take(order, 0), group[order], place[order]
+        states, group, place = states.take(order, 1), group[order], place[order]
         ends = np.searchsorted(group, np.arange(len(self.parts["place"]) + 1, dtype=np.uint16)).tolist()
         spans = [(g, a, b) for g, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
         by_place = np.empty((PLACES, len(target)), np.float32)
         for g, a, b in spans:
-            by_place[:, a:b] = self.parts["place"][g].T @ states[a:b].T
-        of_group, by_group, groups = _softmax(self.parts["group"].T @ states.T, group)
+            by_place[:, a:b] = self.parts["place"][g].T @ states[:, a:b]
+        of_group, by_group, groups = _softmax(self.parts["group"].T @ states, group)
         of_place, by_place, places = _softmax(by_place, place)
         logs = np.empty(len(target), np.float32)
         logs[order] = of_group + of_place
@@ -75,14 +76,14 @@ class GRU:
         by_group[group, every] += 1
         by_place /= -places
         by_place[place, every] += 1
-        slope = {"group": (by_group @ states).T, "place": np.zeros_like(self.parts["place"])}
-        sorted_back = by_group.T @ self.parts["group"].T
+        slope = {"group": states @ by_group.T, "place": np.zeros_like(self.parts["place"])}
+        sorted_back = self.parts["group"] @ by_group
         for g, a, b in spans:
-            slope["place"][g] = (by_place[:, a:b] @ states[a:b]).T
-            sorted_back[a:b] += by_place[:, a:b].T @ self.parts["place"][g].T
-        back = np.empty_like(sorted_back)
-        back[order] = sorted_back
-        return logs, back, slope
+            slope["place"][g] = states[:, a:b] @ by_place[:, a:b].T
+            sorted_back[:, a:b] += self.parts["place"][g] @ by_place[:, a:b]
+        unsorted = np.empty_like(order)
+        unsorted[order] = every
+        return logs, sorted_back.take(unsorted, 1), slope
 
     def fit(self, stream: np.ndarray, epochs: int = 3, streams: int = 64, steps: int = 16, rate: float = 0.01,
             last_rate: float = 0.0) -> None:
@@ -95,48 +96,64 @@ class GRU:
         if length < 1:
             return
         starts = np.linspace(0, len(stream) - 1 - length, streams).astype(np.int64)  # the parts cover all
-        mean, square = ({k: np.zeros_like(v) for k, v in self.parts.items()} for _ in range(2))
+        weights, at = np.concatenate([p.ravel() for p in self.parts.values()]), 0
+        for k, part in self.parts.items():  # views, so that one update moves them all
+            self.parts[k] = weights[at:at + part.size].reshape(part.shape)
+            at += part.size
+        mean, square, root = (np.zeros_like(weights) for _ in range(3))
         t = 0
         windows = range(0, length, steps)
         for _ in range(epochs):
-            h = np.zeros((streams, self.hidden), np.float32)
+            h = np.zeros((self.hidden, streams), np.float32)
             for at in windows:
-                window = stream[starts[:, None] + np.arange(at, min(at + steps, length) + 1)]
-                h, slope = self._gradient(window[:, :-1], window[:, 1:], h)
+                window = stream[np.arange(at, min(at + steps, length) + 1)[:, None] + starts]
+                h, slope = self._gradient(window[:-1], window[1:], h)
                 t += 1
                 pace = rate + (last_rate - rate) * t / (epochs * len(windows) + 1)
-                for k, g in slope.items():
-                    g = np.clip(g / window[:, 1:].size, -1, 1)
-                    mean[k] += 0.1 * (g - mean[k])
-                    square[k] += 0.01 * (g * g - square[k])
-                    self.parts[k] += pace * (mean[k] / (1 - 0.9 ** t)) / (np.sqrt(square[k] / (1 - 0.99 ** t)) + 1e-7)
+                g = np.concatenate([slope[k].ravel() for k in self.parts])
+                g /= window[1:].size
+                np.clip(g, -1, 1, out=g)
+                mean += 0.1 * (g - mean)
+                g *= g
+                g -= square
+                g *= 0.01
+                square += g
+                np.sqrt(np.divide(square, 1 - 0.99 ** t, out=root), out=root)
+                root += 1e-7
+                np.divide(mean, root, out=root)
+                root *= pace / (1 - 0.9 ** t)
+                weights += root
 
     def _gradient(self, before: np.ndarray, after: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, dict]:
-        """One window of backpropagation: the state after it, and the gradients."""
-        n, (streams, steps), trace = self.hidden, before.shape, []
-        states = np.ones((steps, streams, n + 1), np.float32)
+        """One window of backpropagation, a row for each step: the state after it, and the gradients."""
+        n, (steps, streams) = self.hidden, before.shape
+        old, keep, reset, new = np.empty((4, steps, n, streams), np.float32)
+        states = np.ones((n + 1, steps, streams), np.float32)
         for t in range(steps):
-            out, keep, reset, new = self._step(self.parts["input"].take(before[:, t], 0), h)
-            trace.append((h, keep, reset, new))
-            states[t, :, :n] = h = out
-        _, back, slope = self._outputs(states.reshape(-1, n + 1), after.T.ravel(), learn=True)
-        back = back.reshape(states.shape)[:, :, :n]
-        later, inner = np.zeros_like(h), np.empty((steps, streams, 3 * n), np.float32)  # inner: slopes before the gates' functions
-        mixed = np.empty((steps, streams, n), np.float32)
+            old[t] = h
+            h, keep[t], reset[t], new[t] = self._step(self.parts["input"].take(before[t], 0).T, h)
+            states[:n, t] = h
+        _, back, slope = self._outputs(states.reshape(n + 1, -1), after.ravel(), learn=True)
+        back = back.reshape(states.shape)
+        # What a slope is multiplied by on its way through each gate's function, for all steps at once.
+        through_keep, through_reset, through_new = (old - new) * keep * (1 - keep), old * reset * (1 - reset), (1 - keep) * (1 - new * new)
+        later, inner = np.zeros_like(h), np.empty((steps, 3 * n, streams), np.float32)
         for t in reversed(range(steps)):
-            old, keep, reset, new = trace[t]
-            d, own = back[t] + later, inner[t]
-            own[:, 2 * n:] = d_new = d * (1 - keep) * (1 - new * new)
-            d_mixed = d_new @ self.parts["new"].T
-            own[:, :n] = d * (old - new) * keep * (1 - keep)
-            own[:, n:2 * n] = d_mixed * old * reset * (1 - reset)
-            mixed[t] = reset * old
-            later = d * keep + d_mixed * reset + own[:, :2 * n] @ self.parts["gates"].T
-        inner, old = inner.reshape(-1, 3 * n), np.concatenate([x[0] for x in trace])
-        slope |= {"new": mixed.reshape(-1, n).T @ inner[:, 2 * n:], "gates": old.T @ inner[:, :2 * n], "input": np.zeros_like(self.parts["input"])}
-        order = np.argsort(numbers := before.T.ravel().astype(np.uint16), kind="stable")
+            d, own = back[:n, t] + later, inner[t]
+            np.multiply(d, through_keep[t], out=own[:n])
+            np.multiply(d, through_new[t], out=own[2 * n:])
+            d_mixed = self.parts["new"] @ own[2 * n:]
+            np.multiply(d_mixed, through_reset[t], out=own[n:2 * n])
+            later = self.parts["gates"] @ own[:2 * n]
+            later += np.multiply(d, keep[t], out=d)
+            later += np.multiply(d_mixed, reset[t], out=d_mixed)
+        reset *= old
+        slope |= {"new": (reset @ inner[:, 2 * n:].transpose(0, 2, 1)).sum(0), "gates": (old @ inner[:, :2 * n].transpose(0, 2, 1)).sum(0),
+                  "input": np.zeros_like(self.parts["input"])}
+        order = np.argsort(numbers := before.ravel().astype(np.uint16), kind="stable")
         first = np.flatnonzero(np.diff(numbers[order], prepend=-1))
-        slope["input"][numbers[order[first]]] = np.add.reduceat(inner.take(order, 0), first, axis=0)
+        by_number = inner.transpose(0, 2, 1).reshape(-1, 3 * n).take(order, 0)
+        slope["input"][numbers[order[first]]] = np.add.reduceat(by_number, first, axis=0)
         return h, slope
 
     def log_likelihood(self, sequences: list[np.ndarray], first: int) -> np.ndarray:
@@ -153,15 +170,15 @@ class GRU:
         lengths, total, n = np.array([len(s) for s in sequences]), np.zeros(len(sequences)), self.hidden
         flat = np.concatenate([x for s in sequences for x in ([first], s)]).astype(np.int64)
         starts = np.cumsum(lengths + 1) - lengths - 1
-        h = np.zeros((len(sequences), n), np.float32)
+        h = np.zeros((n, len(sequences)), np.float32)
         for at in range(0, int(lengths[0]), WINDOW):
             steps = min(WINDOW, int(lengths[0]) - at)
             going = np.searchsorted(-lengths, -(at + np.arange(steps))).tolist()
-            states, after, done = np.ones((sum(going), n + 1), np.float32), [], 0
+            states, after, done = np.ones((n + 1, sum(going)), np.float32), [], 0
             for t, live in enumerate(going):
                 where = starts[:live] + (at + t)
-                h = self._step(self.parts["input"].take(flat[where], 0), h[:live])[0]
-                states[done:done + live, :n] = h
+                h = self._step(self.parts["input"].take(flat[where], 0).T, h[:, :live])[0]
+                states[:n, done:done + live] = h
                 after.append(flat[where + 1])
                 done += live
             logs, *_ = self._outputs(states, np.concatenate(after))

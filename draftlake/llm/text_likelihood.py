@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import dataclass
 from functools import partial
-from itertools import compress, repeat
 from zlib import crc32
 
 import numpy as np
@@ -35,55 +34,66 @@ SAMPLE_DOCS = 3000
 ROUNDS, RATE = 4, 0.004
 #: Words that tasks count themselves, words with a unit of their own, and shared units.
 FREQUENT_WORDS, OWN_UNITS, ENDING_UNITS = 60_000, 191, 64
-END = b""  # no word is empty, so this stands for the end of a text
+END = ""  # no word is empty, so this stands for the end of a text
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Lower-case (A-Z) words between ASCII white space, then the end."""
-    return [*(text or "").encode().lower().split(), END]
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Lower-case (A-Z) words between ASCII white space of all texts, one after the other, and the text each is from."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, text = split.flatten(), pc.list_parent_indices(split)
+    real = pc.not_equal(words, "")  # white space around a text leaves empty words
+    return words.filter(real), text.filter(real).to_numpy()
 
 
-def _ending_unit(word: bytes) -> int:
-    return OWN_UNITS + crc32(word.decode()[-2:].encode()) % ENDING_UNITS
+def _ending_unit(word: str) -> int:
+    return OWN_UNITS + crc32(word[-2:].encode()) % ENDING_UNITS
 
 
 @dataclass
 class Vocabulary:
-    """``numbers`` counts through the frequent words of a sample; others have a number for each
-    shared unit after those. Words are counted exactly either way."""
+    """``words`` are the end and the frequent words of a sample, numbered by their places; others have
+    a number for each shared unit after those. Words are counted exactly either way."""
 
-    numbers: dict[bytes, int]
+    words: pa.Array
 
     @classmethod
-    def of(cls, sample: list[list[bytes]]) -> Vocabulary:
-        counts = Counter(w for words in sample for w in words) + Counter([END])
-        frequent = sorted(counts, key=lambda w: (w != END, -counts[w], w))[:FREQUENT_WORDS]
-        return cls({w: i for i, w in enumerate(frequent)})
+    def of(cls, sample: pa.Array) -> Vocabulary:
+        counts = Counter(words_of(sample)[0].to_pylist())
+        return cls(pa.array([END, *sorted(counts, key=lambda w: (-counts[w], w))[:FREQUENT_WORDS - 1]], pa.string()))
 
     def __len__(self) -> int:
-        return len(self.numbers) + ENDING_UNITS
+        return len(self.words) + ENDING_UNITS
 
     def units(self, counts: np.ndarray) -> np.ndarray:
         """The unit of each number: the end and the words with the highest ``counts`` have their own."""
-        units = np.array([*map(_ending_unit, self.numbers), *range(OWN_UNITS, OWN_UNITS + ENDING_UNITS)], np.uint8)
-        ranked = np.argsort(-counts[1:len(self.numbers)], kind="stable")[:OWN_UNITS - 1] + 1
+        units = np.array([*map(_ending_unit, self.words.to_pylist()), *range(OWN_UNITS, OWN_UNITS + ENDING_UNITS)], np.uint8)
+        ranked = np.argsort(-counts[1:len(self.words)], kind="stable")[:OWN_UNITS - 1] + 1
         units[np.append(0, ranked)] = np.arange(1 + len(ranked))
         return units
 
-    def number(self, words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
-        """The number of each word, and the rare words."""
-        numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int32, len(words))
-        rare = list(compress(words, where := numbers < 0))
-        numbers[where] = [len(self.numbers) - OWN_UNITS + _ending_unit(w) for w in rare]
-        return numbers.astype(np.uint16), rare
+    def number(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+        """The numbers of all words and ends, how many each text has, and how often each has which rare word."""
+        words, text = words_of(texts)
+        found = pc.index_in(words, value_set=self.words)
+        where, numbers = found.is_null(), found.fill_null(0).to_numpy().astype(np.uint16)
+        rare, is_rare = words.filter(where), where.to_numpy(zero_copy_only=False)
+        endings = pc.utf8_slice_codeunits(rare, -2).dictionary_encode()
+        units = np.array([*map(_ending_unit, endings.dictionary.to_pylist())], np.int32)[endings.indices.to_numpy()]
+        numbers[is_rare] = len(self.words) - OWN_UNITS + units
+        lengths = np.bincount(text, minlength=len(texts)) + 1
+        with_ends = np.zeros(lengths.sum(), np.uint16)  # the end is number 0
+        with_ends[np.arange(len(text)) + text] = numbers
+        rare = pa.table({"text": text[is_rare], "word": rare, "unit": units}).group_by(["text", "word", "unit"], use_threads=False)
+        return with_ends, lengths, rare.aggregate([([], "count_all")])
 
 
-TALLY_FIELDS = "word binary, unit int, doc_id long, n long, learned boolean, numbers binary"
-TALLY = pa.schema([("word", pa.binary()), ("unit", pa.int32()), ("doc_id", pa.int64()), ("n", pa.int64()), ("learned", pa.bool_()), ("numbers", pa.binary())])
+TALLY_FIELDS = "word string, unit int, doc_id long, n long, learned boolean, numbers binary"
+TALLY = pa.schema([("word", pa.string()), ("unit", pa.int32()), ("doc_id", pa.int64()), ("n", pa.int64()), ("learned", pa.bool_()), ("numbers", pa.binary())])
 
 
-def _rows(*columns: list) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, TALLY.types)], schema=TALLY)
+def _rows(count: int, **columns) -> pa.RecordBatch:
+    """Columns that are not given are null."""
+    return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(count, f.type) for f in TALLY], schema=TALLY)
 
 
 def _tally(vocabulary: Vocabulary, batches):
@@ -91,24 +101,18 @@ def _tally(vocabulary: Vocabulary, batches):
     frequent = np.zeros(len(vocabulary), np.int64)
     for batch in batches:
         for at in range(0, batch.num_rows, SLICE_ROWS):
-            words, ids, counts, learned, numbered = [], [], [], [], []
-            docs, held, texts = (c.to_pylist() for c in batch.slice(at, SLICE_ROWS).columns)
-            for doc, held_out, text in zip(docs, held, texts):
-                numbers, rare = vocabulary.number(words_of(text))
-                if not held_out:
-                    frequent += np.bincount(numbers, minlength=len(frequent))
-                numbered.append(numbers.tobytes())
-                rare = Counter(rare)
-                words += rare
-                counts += rare.values()
-                ids += [doc] * len(rare)
-                learned += [not held_out] * len(rare)
-            yield _rows(words, list(map(_ending_unit, words)), ids, counts, learned, [None] * len(words))
-            none = [None] * len(docs)
-            yield _rows(none, none, docs, none, [not h for h in held], numbered)
-    seen = np.flatnonzero(frequent[:len(vocabulary.numbers)])
-    names, none = list(vocabulary.numbers), [None] * len(seen)
-    yield _rows([names[i] for i in seen], none, none, frequent[seen], [True] * len(seen), none)
+            docs, held, texts = batch.slice(at, SLICE_ROWS).columns
+            numbers, lengths, rare = vocabulary.number(texts)
+            learned = ~pc.fill_null(held, False).to_numpy(zero_copy_only=False)
+            frequent += np.bincount(numbers[np.repeat(learned, lengths)], minlength=len(frequent))
+            text = rare["text"].to_numpy()
+            yield _rows(len(text), word=rare["word"].combine_chunks(), unit=rare["unit"].to_numpy(), doc_id=docs.take(pa.array(text)),
+                        n=rare["count_all"].to_numpy(), learned=learned[text])
+            ends = np.append(0, np.cumsum(lengths) * numbers.itemsize).astype(np.int32)
+            yield _rows(len(docs), doc_id=docs, learned=learned, numbers=pa.Array.from_buffers(
+                pa.binary(), len(docs), [None, pa.py_buffer(ends), pa.py_buffer(numbers)]))
+    seen = np.flatnonzero(frequent[:len(vocabulary.words)])
+    yield _rows(len(seen), word=vocabulary.words.take(pa.array(seen)), n=frequent[seen], learned=np.ones(len(seen), bool))
 
 
 def _weights(network: GRU) -> np.ndarray:
@@ -168,6 +172,17 @@ class Model:
                     names=["doc_id", "held_out", "n_tokens", "known", "base", "own"])
 
 
+def count_words(tally: DataFrame) -> DataFrame:
+    """Beside each row of a word its exact count in the training documents, and whether it is the word's first row."""
+    # One order for both columns below, so that rows are sorted once; which row of a word is the first does not matter.
+    word = Window.partitionBy("word").orderBy("unit")
+    whole = word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return tally.filter("word is not null").select(
+        F.when(F.col("doc_id").isNull(), F.col("word")).alias("frequent"), "unit", "doc_id", "n",
+        F.coalesce(F.sum(F.when(F.col("learned"), F.col("n"))).over(whole), F.lit(0)).alias("count"),
+        (F.row_number().over(word) == 1).alias("first"))
+
+
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Two log10 probabilities of every text: ``base_score`` from add-one word counts over the
     rows that are not held out, and ``score`` from the recurrent model, which has read the same rows.
@@ -179,19 +194,15 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     share = min(1.0, SAMPLE_DOCS / max(1, docs.count()))
     sample = (rows.filter(~F.col("held_out") & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)))
               .select("doc_id", "text").collect())
-    sample = [words_of(r["text"]) for r in sorted(sample, key=lambda r: (r["doc_id"], r["text"] or ""))]
+    sample = pa.array([r["text"] for r in sorted(sample, key=lambda r: (r["doc_id"], r["text"] or ""))], pa.string())
     vocabulary = Vocabulary.of(sample)
     tally = materialize(rows.mapInArrow(partial(_tally, vocabulary), TALLY_FIELDS), "words")
     numbered = tally.filter("numbers is not null").select("doc_id", "learned", "numbers")
-    word = Window.partitionBy("word")
-    counted = tally.filter("word is not null").select(
-        F.when(F.col("doc_id").isNull(), F.col("word")).alias("frequent"), "unit", "doc_id", "n",
-        F.coalesce(F.sum(F.when(F.col("learned"), F.col("n"))).over(word), F.lit(0)).alias("count"),
-        (F.row_number().over(word.orderBy("doc_id")) == 1).alias("first"))
-    counted = materialize(counted, "word-counts")
+    counted = materialize(count_words(tally), "word-counts")
     counts = np.zeros(len(vocabulary), np.int64)
+    place = {w: i for i, w in enumerate(vocabulary.words.to_pylist())}
     for r in counted.filter("first and frequent is not null").select("frequent", "count").toLocalIterator():
-        counts[vocabulary.numbers[bytes(r["frequent"])]] = r["count"]
+        counts[place[r["frequent"]]] = r["count"]
     units = vocabulary.units(counts)
     tokens, words = (np.bincount(units, w, OWN_UNITS + ENDING_UNITS) for w in (counts, counts > 0))
     others = counted.filter("first and count > 0 and frequent is null").groupBy("unit")
@@ -202,7 +213,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     tokens, distinct = int(tokens.sum()), int(words.sum())
 
     network = GRU(OWN_UNITS + ENDING_UNITS)
-    network.fit(np.concatenate([[0], *(units[vocabulary.number(w)[0]] for w in sample)]).astype(np.uint8))
+    network.fit(np.append(np.uint8(0), units[vocabulary.number(sample)[0]]))
     train_on_all(network, units, numbered.filter("learned"))
 
     rare = counted.filter("doc_id is not null").groupBy("doc_id").agg(

@@ -232,6 +232,14 @@ def test_word_order_is_learned_to_the_end_of_long_texts(spark):
     assert score("ka ko " * 4000) > score("ka " * 4000 + "ko " * 4000) + 1  # equal counts, and equal first 8,000 characters
 
 
+def test_words_are_sorted_once_to_be_counted(spark):
+    rows = [("a", 200, 1, 2, True, None), ("a", 200, 2, 5, False, None), ("b", 201, None, 3, True, None), (None, None, 1, None, True, b"")]
+    counted = text_likelihood.count_words(spark.createDataFrame(rows, text_likelihood.TALLY_FIELDS))
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+    assert sorted((r["frequent"] or "", r["doc_id"] or 0, r["count"]) for r in counted.collect()) == [("", 1, 2), ("", 2, 2), ("b", 0, 3)]
+    assert counted.filter("first").count() == 2
+
+
 def test_languages(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language_id.identify_languages_job(spark, sf001).join(docs, "doc_id").filter("held_out")
