@@ -129,3 +129,14 @@ def test_hot_key_holding_a_third_of_rows_loads_once(spark):
     hot_row = stored.where("match_id = 'M0' AND position = 'top'").collect()
     assert len(hot_row) == 1 and hot_row[0].id == 1
     assert sorted(x.id for x in stored.collect()) == list(range(1, 2002))
+
+
+def test_a_large_table_is_numbered_and_stored_by_several_tasks(spark):
+    rows = spark.range(400_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("puuid"))
+    store = L.new_store(spark)
+    result = L.load_table(rows, SPECS["collection_progress"], store)
+    assert result.inserted == result.rows.count() == 400_000
+    stored = store.read("collection_progress")
+    assert stored.agg(F.min("id"), F.max("id"), F.count_distinct("id")).first() == (1, 400_000, 400_000)
+    files = stored.groupBy("_metadata.file_name").count().collect()
+    assert max(f["count"] for f in files) <= 300_000

@@ -103,3 +103,12 @@ def test_run_summaries_shuffle_rows_once(spark):
     df = spark.range(100).select((F.col("id") % 3).alias("g"), F.col("id").alias("t"))
     out = summarize_runs(df, ["g"], ["t"], "t", carry=F.col("t"), starts=lambda before, t: t > before + 3, chunk_size=10)
     assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
+def test_dense_ids_with_nulls_ties_and_sparse_values(spark):
+    values = [None, None, -5, 0, 7, 7, 7, 2**40, 2**62, 2**62 + 1]
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "k long, i long").repartition(3)
+    for partitions in (None, 1, 4, 50):
+        got = sorted(assign_dense_ids(df, "k", partitions=partitions).collect(), key=lambda r: r.id)
+        assert [r.id for r in got] == list(range(1, 11)) and [r.k for r in got] == values
+    assert assign_dense_ids(df.where("i < 0"), "k").count() == 0
